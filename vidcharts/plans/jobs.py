@@ -16,13 +16,15 @@ from pyspark.sql import types as T
 from vidcharts.functions.records import day_of
 
 from vidcharts.operators import approx, audits, channels, cleaning, dedupe, engagement, leaderboard
+from vidcharts.plans.ingest import ingest_snapshot_lines
 from vidcharts.plans.metrics_job import run_metrics_job
 from vidcharts.schemas import CHART_SCHEMA, METRICS_COLUMNS, METRICS_FILE_SCHEMA
 from vidcharts.session import work_dir
 from vidcharts.sinks import text
 from vidcharts.sinks.storage import stage_snapshots as store_staged
 from vidcharts.sources import catalog
-from vidcharts.sources.tables import chart_places, trend_rows
+from vidcharts.sources.lines import csv_lines
+from vidcharts.sources.tables import chart_places, source_lines, trend_rows
 
 
 def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -295,3 +297,18 @@ def approx_distinct_videos_per_channel(spark: SparkSession, data_dir: str) -> Da
 
 def approx_ratio_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_ratio_quantiles(chart_places(spark, data_dir))
+
+
+# --- line ingest ------------------------------------------------------------
+
+
+def parse_snapshot_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted CSV lines of the lines table, typed; rejects go to a quarantine table."""
+    lines = csv_lines(source_lines(spark, data_dir))
+    return ingest_snapshot_lines(lines, work_dir(spark, "lines")).accepted
+
+
+def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CSV lines the strict rule rejects, as written to the quarantine table."""
+    lines = csv_lines(source_lines(spark, data_dir))
+    return ingest_snapshot_lines(lines, work_dir(spark, "lines")).rejected
