@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 
 from vidcharts.functions.records import day_of
 
-from vidcharts.operators import approx, audits, channels, cleaning, dedupe, engagement, leaderboard
+from vidcharts.operators import approx, audits, channels, cleaning, dedupe, engagement, leaderboard, numbering
+from vidcharts.plans import country_reports, upsert
 from vidcharts.plans.ingest import ingest_snapshot_lines
 from vidcharts.plans.metrics_job import run_metrics_job
 from vidcharts.schemas import CHART_SCHEMA, METRICS_COLUMNS, METRICS_FILE_SCHEMA
@@ -312,3 +313,54 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """CSV lines the strict rule rejects, as written to the quarantine table."""
     lines = csv_lines(source_lines(spark, data_dir))
     return ingest_snapshot_lines(lines, work_dir(spark, "lines")).rejected
+
+
+# --- keyed table, SQL chaining, the reporting job ------------------------------
+
+
+def upsert_daily_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the deliveries in two waves, then once more as a no-op rerun; return the keyed table."""
+    raw = trend_rows(spark, data_dir)
+    table_dir = work_dir(spark, "snapshot-table")
+    first_wave = raw.where(F.pmod(F.xxhash64("source_file"), F.lit(2)) == 0)
+    upsert.merge_deliveries(first_wave, table_dir)
+    upsert.merge_deliveries(raw, table_dir)
+    upsert.merge_deliveries(raw, table_dir)
+    return upsert.snapshot_table(spark, table_dir)
+
+
+# Channel total report chained in SQL over published views of the chart.
+CHANNEL_TOTAL_OVER_VIEWS = """
+WITH diversity AS (
+    SELECT country, channel_id, channel_title, count(DISTINCT category_id) AS distinct_category_count
+    FROM chart_places
+    GROUP BY country, channel_id, channel_title
+), top_rows AS (
+    SELECT * FROM chart_places WHERE ranking <= 50
+), totals AS (
+    SELECT country, channel_id, count(*) AS top_videos_count FROM top_rows GROUP BY country, channel_id
+)
+SELECT t.country, t.channel_id, d.channel_title, d.distinct_category_count, t.top_videos_count
+FROM totals t JOIN diversity d ON t.country = d.country AND t.channel_id = d.channel_id
+"""
+
+
+def register_sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the tables and the staged counters as views, then build the channel total report in SQL."""
+    raw = trend_rows(spark, data_dir)
+    catalog.register_sql_views(
+        trend_rows=raw,
+        chart_places=chart_places(spark, data_dir),
+        staged_counters=cleaning.stage_counters(raw),
+    )
+    report = spark.sql(CHANNEL_TOTAL_OVER_VIEWS)
+    order = numbering.report_order(
+        [numbering.desc("top_videos_count")], ["top_videos_count"], channels.TOTAL_REPORT_COLUMNS
+    )
+    return numbering.number_rows(report, order, "report_position")
+
+
+def reports_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics and all four reports per country, exported; returns rows written per report and country."""
+    out = work_dir(spark, "country-reports")
+    return country_reports.reports_by_country(spark, trend_rows(spark, data_dir), chart_places(spark, data_dir), out)

@@ -485,3 +485,69 @@ FROM chart_places GROUP BY country, video_id, trending_date HAVING count(*) > 1
 """
 
 REGISTER_CHART_TABLES_SQL = "SELECT * FROM chart_places"
+
+UPSERT_DAILY_SNAPSHOTS_SQL = DEDUPE_MAX_COUNTERS_SQL
+
+REGISTER_SQL_VIEWS_SQL = CHANNEL_TOTAL_REPORT_SQL
+
+# The strict line rule in RE2 syntax, with the same 15 capture groups.
+_LINE_RULE = (
+    r'(?s)\A"(.{11})","(.*)","(.{20})","(.{24})","(.*?)","([0-9]{1,2})","(.{20})","(.*?)",'
+    r'"([0-9]*)","([0-9]*)","([0-9]*)","([0-9]*)",'
+    r'"(https://img\.vidthumbs\.invalid/vi/.{11}/default(?:_live)?\.jpg)","(True|False)","(True|False)",".*\z'
+)
+
+
+_LINE_FIELDS = (
+    "video_id", "title", "published_at", "channel_id", "channel_title", "category_id", "trending_date",
+    "tags", "view_count", "likes", "dislikes", "comment_count", "thumbnail_link", "comments_disabled",
+    "ratings_disabled",
+)
+_LINE_NAMES = "[" + ", ".join(f"'{n}'" for n in _LINE_FIELDS) + "]"
+
+PARSE_SNAPSHOT_LINES_SQL = f"""
+WITH m AS (
+    SELECT file_name, line_no, regexp_extract(line, '{_LINE_RULE}', {_LINE_NAMES}) AS g
+    FROM source_lines
+    WHERE file_name LIKE '%.csv' AND regexp_matches(line, '{_LINE_RULE}'))
+SELECT file_name, line_no, g.video_id, g.title,
+       strptime(g.published_at, '%Y-%m-%dT%H:%M:%SZ') AS published_at,
+       g.channel_id, g.channel_title, g.category_id,
+       TRY_CAST(substr(g.trending_date, 1, 10) AS DATE) AS trending_date, g.tags,
+       TRY_CAST(NULLIF(g.view_count, '') AS BIGINT) AS view_count, TRY_CAST(NULLIF(g.likes, '') AS BIGINT) AS likes,
+       TRY_CAST(NULLIF(g.dislikes, '') AS BIGINT) AS dislikes,
+       TRY_CAST(NULLIF(g.comment_count, '') AS BIGINT) AS comment_count,
+       g.thumbnail_link, g.comments_disabled = 'True' AS comments_disabled,
+       g.ratings_disabled = 'True' AS ratings_disabled
+FROM m
+"""
+
+QUARANTINE_BAD_LINES_SQL = f"""
+SELECT file_name, line_no, line FROM source_lines
+WHERE file_name LIKE '%.csv' AND NOT regexp_matches(line, '{_LINE_RULE}')
+"""
+
+
+def _tsv(i: int) -> str:
+    return f"NULLIF(NULLIF(string_split(line, chr(9))[{i}], ''), '\\N')"
+
+
+def _whole(expr: str, kind: str = "BIGINT") -> str:
+    return f"CASE WHEN regexp_full_match({expr}, '-?[0-9]+') THEN TRY_CAST({expr} AS {kind}) END"
+
+
+def _flag(expr: str) -> str:
+    return f"CASE lower({expr}) WHEN 'true' THEN true WHEN 'false' THEN false END"
+
+
+READ_RANKED_TYPED_SQL = f"""
+SELECT file_name, {_tsv(1)} AS video_id, {_tsv(2)} AS title,
+       TRY_STRPTIME({_tsv(3)}, '%Y-%m-%dT%H:%M:%SZ') AS published_at,
+       {_tsv(4)} AS channel_id, {_tsv(5)} AS channel_title, {_tsv(6)} AS category_id,
+       {_day(_tsv(7))} AS trending_date, {_tsv(8)} AS tags,
+       {_whole(_tsv(9))} AS view_count, {_whole(_tsv(10))} AS likes, {_whole(_tsv(11))} AS dislikes,
+       {_whole(_tsv(12))} AS comment_count, {_tsv(13)} AS thumbnail_link,
+       {_flag(_tsv(14))} AS comments_disabled, {_flag(_tsv(15))} AS ratings_disabled,
+       {_whole(_tsv(16), 'INTEGER')} AS ranking
+FROM source_lines WHERE file_name LIKE '%.tsv'
+"""

@@ -13,8 +13,24 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has cores.
+
+    A table stored as one large row group is read by a single task, which
+    then also runs every narrow step after the scan (record checks, regular
+    expressions).  When the scan has fewer partitions than the default
+    parallelism it is repartitioned round-robin to that many; a large table
+    has far more splits than cores and is left as it is, with no shuffle.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+    return spread_scan(spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")))
 
 
 def trend_rows(spark: SparkSession, data_dir: str) -> DataFrame:
