@@ -12,6 +12,20 @@ from pyspark.sql import functions as F
 
 from vidcharts.functions import records as R
 from vidcharts.schemas import RAW_TEXT_SCHEMA, SNAPSHOT_FIELDS
+from vidcharts.sinks.storage import child_names
+
+
+def _by_file_folders(spark: SparkSession, root: str) -> bool:
+    """True when the files sit in ``file_name=...`` folders, read by partition discovery."""
+    return any(name.startswith("file_name=") for name in child_names(spark, root))
+
+
+def _reader(spark: SparkSession, root: str):
+    """A reader that finds delivery files in either layout under ``root``."""
+    reader = spark.read
+    if not _by_file_folders(spark, root):
+        reader = reader.option("recursiveFileLookup", "true")
+    return reader
 
 
 def _with_file_name(df: DataFrame, root: str) -> DataFrame:
@@ -33,7 +47,8 @@ def read_raw_snapshot_csv(spark: SparkSession, root: str) -> DataFrame:
     parallelism comes from the number of delivery files.
     """
     df = (
-        spark.read.schema(RAW_TEXT_SCHEMA)
+        _reader(spark, root)
+        .schema(RAW_TEXT_SCHEMA)
         .options(
             header="true",
             multiLine="true",
@@ -85,7 +100,7 @@ RANKED_FIELDS = SNAPSHOT_FIELDS + ["ranking"]
 
 def read_ranked_text(spark: SparkSession, root: str) -> DataFrame:
     """Ranked TSV lines split on tab only: quotes are ordinary, spaces kept, ``\\N`` and empty are NULL."""
-    lines = _with_file_name(spark.read.text(root), root)
+    lines = _with_file_name(_reader(spark, root).text(root), root)
     parts = F.split(F.col("value"), "\t")
 
     def field(i: int) -> Column:
@@ -114,7 +129,7 @@ def read_ranked_inferred(spark: SparkSession, root: str, raw_columns: list[str]
     """
     names = list(raw_columns or (SNAPSHOT_FIELDS + ["description"]))
     names[-1] = "ranking"
-    df = spark.read.options(sep="\t", header="false", inferSchema="true", quote="", nullValue="\\N").csv(root)
+    df = _reader(spark, root).options(sep="\t", header="false", inferSchema="true", quote="", nullValue="\\N").csv(root)
     data_cols = [c for c in df.columns if c != "file_name"][: len(names)]
     renamed = df.select(*[F.col(c).alias(n) for c, n in zip(data_cols, names)], *(["file_name"] if "file_name" in df.columns else []))
     return _with_file_name(renamed, root)
