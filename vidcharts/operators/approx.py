@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# Relative standard deviation of the distinct-count sketch (4,096 registers).
+# Below a few thousand values the sketch counts by linear counting, whose
+# error is near 1%; a 5% miss is a three-sigma event even for large groups.
+DISTINCT_RSD = 0.02
 # Groups whose sketch estimate is below this are recounted exactly.
 EXACT_BELOW = 64
 # Rank accuracy of the quantile sketch: rank error at most 1 / QUANTILE_ACCURACY.

@@ -47,11 +47,14 @@ def register_external_table(
     return spark.table(name)
 
 
-# Options of the tab-separated chart and metrics files.
+# Options of the tab-separated chart files: NULL is written as \N, and a value
+# holding a tab, a line break or a quote is quoted with inner quotes doubled.
 TSV_OPTIONS = {
     "sep": "\t",
     "header": "false",
-    "quote": "",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
     "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
