@@ -62,6 +62,9 @@ PAIRS = {
     "quarantine_bad_lines": (jobs.quarantine_bad_lines, S.QUARANTINE_BAD_LINES_SQL),
     "upsert_daily_snapshots": (jobs.upsert_daily_snapshots, S.UPSERT_DAILY_SNAPSHOTS_SQL),
     "register_sql_views": (jobs.register_sql_views, S.REGISTER_SQL_VIEWS_SQL),
+    "channel_title_history": (jobs.channel_title_history, S.CHANNEL_TITLE_HISTORY_SQL),
+    "category_daily_share": (jobs.category_daily_share, S.CATEGORY_DAILY_SHARE_SQL),
+    "engagement_trend": (jobs.engagement_trend, S.ENGAGEMENT_TREND_SQL),
 }
 
 

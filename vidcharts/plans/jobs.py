@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from vidcharts.functions.records import day_of
 
-from vidcharts.operators import approx, audits, channels, cleaning, dedupe, engagement, leaderboard, numbering
+from vidcharts.operators import approx, audits, channels, cleaning, dedupe, engagement, leaderboard, numbering, trends
 from vidcharts.plans import country_reports, upsert
 from vidcharts.plans.ingest import ingest_snapshot_lines
 from vidcharts.plans.metrics_job import run_metrics_job
@@ -364,3 +364,18 @@ def reports_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics and all four reports per country, exported; returns rows written per report and country."""
     out = work_dir(spark, "country-reports")
     return country_reports.reports_by_country(spark, trend_rows(spark, data_dir), chart_places(spark, data_dir), out)
+
+
+# --- trends -------------------------------------------------------------------
+
+
+def channel_title_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.channel_title_history(chart_places(spark, data_dir))
+
+
+def category_daily_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.category_daily_share(chart_places(spark, data_dir))
+
+
+def engagement_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.engagement_trend(_metrics(spark, data_dir))

@@ -551,3 +551,27 @@ SELECT file_name, {_tsv(1)} AS video_id, {_tsv(2)} AS title,
        {_whole(_tsv(16), 'INTEGER')} AS ranking
 FROM source_lines WHERE file_name LIKE '%.tsv'
 """
+
+CHANNEL_TITLE_HISTORY_SQL = """
+SELECT country, channel_id, channel_title, min(trending_date) AS first_day, max(trending_date) AS last_day,
+       CAST(count(*) AS BIGINT) AS rows
+FROM chart_places GROUP BY country, channel_id, channel_title
+"""
+
+CATEGORY_DAILY_SHARE_SQL = """
+WITH c AS (
+    SELECT country, trending_date, category_id, CAST(count(*) AS BIGINT) AS top_places
+    FROM chart_places WHERE ranking <= 50 GROUP BY ALL)
+SELECT *, top_places / sum(top_places) OVER (PARTITION BY country, trending_date) AS share FROM c
+"""
+
+ENGAGEMENT_TREND_SQL = f"""
+WITH {STAGED_CTE}, {WINNERS_CTE}, {METRICS_CTE},
+s AS (
+    SELECT country, video_id, CAST(count(*) AS BIGINT) AS days, min(trending_date) AS first_day,
+           max(trending_date) AS last_day,
+           arg_min(likes_to_views_ratio, trending_date) AS first_ratio,
+           arg_max(likes_to_views_ratio, trending_date) AS last_ratio
+    FROM metrics GROUP BY country, video_id)
+SELECT *, last_ratio - first_ratio AS ratio_change FROM s
+"""
