@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vidcharts.operators.sequential import fold_in_arrival_order
 from vidcharts.schemas import SNAPSHOT_KEY
 
 COUNTERS = ["views", "likes", "dislikes", "comments", "category"]
@@ -46,43 +47,15 @@ def dedupe_last_seen(staged: DataFrame, key: Sequence[str] = SNAPSHOT_KEY) -> Da
     )
 
 
-def _greater(a: Column, b: Column) -> Column:
-    """a > b with NULL below any number (NULL versus NULL is not greater)."""
-    return a.isNotNull() & (b.isNull() | (a > b))
-
-
-def _at_least(a: Column, b: Column) -> Column:
-    return b.isNull() | (a.isNotNull() & (a >= b))
-
-
-def _replaces(x: Column, kept: Column) -> Column:
-    """The written rule: more views, or as many views and more of any other counter."""
-    return _greater(x["views"], kept["views"]) | (
-        _at_least(x["views"], kept["views"])
-        & (
-            _greater(x["likes"], kept["likes"])
-            | _greater(x["dislikes"], kept["dislikes"])
-            | _greater(x["comments"], kept["comments"])
-        )
-    )
-
-
 def _sequential_winners(staged: DataFrame, top_views: DataFrame, key: list[str]) -> DataFrame:
     # Under the rule the kept row always ends with the key's greatest views:
     # a row with more views always replaces, fewer never does.  So only rows
-    # holding the greatest views take part in the ordered fold, which keeps
-    # each collected list to the ties at the top instead of the whole key.
+    # holding the greatest views take part in the ordered fold, which then
+    # streams over each key's rows in arrival order with one kept row in memory.
     candidates = staged.join(top_views, on=key, how="inner").where(
         F.col("views").eqNullSafe(F.col("_top_views"))
     )
-    rows = F.array_sort(F.collect_list(_winner_struct(ARRIVAL + COUNTERS)))
-    folded = candidates.groupBy(*key).agg(rows.alias("_rows")).select(
-        *key,
-        F.aggregate(
-            "_rows", F.col("_rows")[0], lambda kept, x: F.when(_replaces(x, kept), x).otherwise(kept)
-        ).alias("_w"),
-    )
-    return folded.select(*key, *[F.col(f"_w.{c}").alias(c) for c in COUNTERS])
+    return fold_in_arrival_order(candidates, key)
 
 
 def dedupe_sequential(staged: DataFrame, key: Sequence[str] = SNAPSHOT_KEY) -> DataFrame:
