@@ -75,3 +75,24 @@ def test_chart_table_round_trips_awkward_titles(spark, tmp_path):
     got = sorted((r.title is None, r.title or "") for r in table.collect())
     want = sorted((t is None, t or "") for t in titles)
     assert got == want
+
+
+def test_presorted_export_keeps_report_order_across_files(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from vidcharts.operators.numbering import desc, number_rows
+
+    # Keep the range partitions apart so the report spans several files.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("v"), F.lit("XX").alias("country"))
+        report = number_rows(df.repartition(7), [desc("v")], "report_position")
+        path = str(tmp_path / "presorted")
+        export_report(report.select("report_position", "v"), path, presorted=True)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    files = sorted(p for p in (tmp_path / "presorted").iterdir() if p.name.startswith("part-"))
+    assert len(files) > 1
+    lines = [line for p in files for line in p.read_text().splitlines()]
+    assert [int(line.split(",")[0]) for line in lines] == list(range(1, 5001))
+    assert [int(line.split(",")[1]) for line in lines] == sorted(range(5000), reverse=True)

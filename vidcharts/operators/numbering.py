@@ -50,7 +50,9 @@ def number_rows(
     """Add ``name`` = 1, 2, ... following ``order``, restarting in each ``partition_by`` group.
 
     Rows that are equal in every sort key are interchangeable, so the result is
-    deterministic whenever the order is total over the output columns.
+    deterministic whenever the order is total over the output columns.  Without
+    groups the result keeps the sorted range partitions: partition i holds
+    positions before partition i + 1, in order, so it can be written out as is.
     """
     checkpoint_dir(df.sparkSession)
     group_cols = list(partition_by)

@@ -158,13 +158,13 @@ def sort_metrics_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def engagement_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics joined to the chart, best ratios first, exported as comma-separated text."""
     report = engagement.engagement_report(_metrics(spark, data_dir), chart_places(spark, data_dir))
-    text.export_report(report, posixpath.join(work_dir(spark, "engagement-report"), "report"))
+    text.export_report(report, posixpath.join(work_dir(spark, "engagement-report"), "report"), presorted=True)
     return report
 
 
 def views_report(spark: SparkSession, data_dir: str) -> DataFrame:
     report = engagement.views_report(_metrics(spark, data_dir), chart_places(spark, data_dir))
-    text.export_report(report, posixpath.join(work_dir(spark, "views-report"), "report"))
+    text.export_report(report, posixpath.join(work_dir(spark, "views-report"), "report"), presorted=True)
     return report
 
 
@@ -201,13 +201,13 @@ def channel_total_top_count(spark: SparkSession, data_dir: str, n: int = 50) ->
 
 def channel_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     report = channels.channel_daily_report(chart_places(spark, data_dir))
-    text.export_report(report, posixpath.join(work_dir(spark, "channel-daily"), "report"))
+    text.export_report(report, posixpath.join(work_dir(spark, "channel-daily"), "report"), presorted=True)
     return report
 
 
 def channel_total_report(spark: SparkSession, data_dir: str) -> DataFrame:
     report = channels.channel_total_report(chart_places(spark, data_dir))
-    text.export_report(report, posixpath.join(work_dir(spark, "channel-total"), "report"))
+    text.export_report(report, posixpath.join(work_dir(spark, "channel-total"), "report"), presorted=True)
     return report
 
 
@@ -227,7 +227,7 @@ def export_channel_total_report(spark: SparkSession, data_dir: str, sep: str = "
     """The channel total report exported to a folder and read back with the same separator."""
     path = posixpath.join(work_dir(spark, "channel-export"), "report")
     report = channels.channel_total_report(chart_places(spark, data_dir))
-    text.export_report(report.select(*TOTAL_REPORT_SCHEMA.fieldNames()), path, sep=sep)
+    text.export_report(report.select(*TOTAL_REPORT_SCHEMA.fieldNames()), path, sep=sep, presorted=True)
     return text.read_report(spark, path, TOTAL_REPORT_SCHEMA, sep=sep)
 
 
