@@ -49,7 +49,11 @@ def test_metrics_doubles_read_back_exactly(spark, tmp_path):
 
 
 def test_leaderboard_lines_keep_day_order(spark, tmp_path):
-    rows = [("XX", dt.date(2024, 1, d), p, 1000 - p if p != 3 else None, p, f"v{p:010d}", "1") for d in (1, 2) for p in range(1, 6)]
+    rows = [
+        ("XX", dt.date(2024, 1, d), p, 1000 - p if p != 3 else None, p % 7, f"v{p:010d}", "1")
+        for d in (1, 2)
+        for p in range(1, 301)
+    ]
     board = spark.createDataFrame(
         rows, "country string, trending_date date, position bigint, views bigint, likes bigint, video_id string, category string"
     ).repartition(4)

@@ -58,19 +58,26 @@ def join_chart(metrics: DataFrame, chart: DataFrame) -> DataFrame:
 REPORT_COLUMNS = ["ranking", "title"] + METRICS_COLUMNS
 
 
+def sort_by_engagement(df: DataFrame, name: str = "report_position") -> DataFrame:
+    """Number rows by the four ratios descending (NULLs last), then the other columns."""
+    order = report_order([desc(c) for c in RATIO_COLUMNS], RATIO_COLUMNS, df.columns)
+    return number_rows(df, order, name)
+
+
+def sort_by_views(df: DataFrame, name: str = "report_position") -> DataFrame:
+    """Number rows by views descending, then the four ratios, then the other columns."""
+    primary = ["views"] + RATIO_COLUMNS
+    return number_rows(df, report_order([desc(c) for c in primary], primary, df.columns), name)
+
+
 def engagement_report(metrics: DataFrame, chart: DataFrame) -> DataFrame:
     """Joined rows numbered best ratios first (``report_position``)."""
-    joined = join_chart(metrics, chart).select(*REPORT_COLUMNS)
-    order = report_order([desc(c) for c in RATIO_COLUMNS], RATIO_COLUMNS, REPORT_COLUMNS)
-    return number_rows(joined, order, "report_position")
+    return sort_by_engagement(join_chart(metrics, chart).select(*REPORT_COLUMNS))
 
 
 def views_report(metrics: DataFrame, chart: DataFrame) -> DataFrame:
     """The same joined rows numbered most viewed first, then by ratios."""
-    joined = join_chart(metrics, chart).select(*REPORT_COLUMNS)
-    primary = ["views"] + RATIO_COLUMNS
-    order = report_order([desc(c) for c in primary], primary, REPORT_COLUMNS)
-    return number_rows(joined, order, "report_position")
+    return sort_by_views(join_chart(metrics, chart).select(*REPORT_COLUMNS))
 
 
 def top_rows(report: DataFrame, n: int = 20, position: str = "report_position") -> DataFrame:

@@ -90,9 +90,27 @@ def type_snapshot_text(df: DataFrame) -> DataFrame:
     )
 
 
-def read_snapshots_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Delivered snapshot CSV files as typed rows plus ``file_name``."""
-    return type_snapshot_text(read_raw_snapshot_csv(spark, root))
+def read_snapshots_csv(spark: SparkSession, root: str, infer: bool = False) -> DataFrame:
+    """Delivered snapshot CSV files as typed rows plus ``file_name``.
+
+    With ``infer=True`` the reader infers column types first (an extra pass
+    over every file) and the result is then renamed and cast to the same
+    typed schema, so both routes return the same columns.
+    """
+    if not infer:
+        return type_snapshot_text(read_raw_snapshot_csv(spark, root))
+    inferred = (
+        _reader(spark, root)
+        .options(header="true", multiLine="true", quote='"', escape='"', inferSchema="true",
+                 ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+        .csv(root)
+    )
+    data_cols = [c for c in inferred.columns if c != "file_name"][: len(RAW_TEXT_SCHEMA.fields)]
+    as_text = inferred.select(
+        *[F.col(c).cast("string").alias(f.name) for c, f in zip(data_cols, RAW_TEXT_SCHEMA.fields)],
+        *(["file_name"] if "file_name" in inferred.columns else []),
+    )
+    return type_snapshot_text(_with_file_name(as_text, root))
 
 
 RANKED_FIELDS = SNAPSHOT_FIELDS + ["ranking"]
@@ -138,3 +156,25 @@ def read_ranked_inferred(spark: SparkSession, root: str, raw_columns: list[str]
 def country_of(file_name: str | Column) -> Column:
     c = F.col(file_name) if isinstance(file_name, str) else file_name
     return F.substring(c, 1, 2)
+
+
+def read_delivery_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery files as numbered physical lines: ``(file_name, line_no, line, eol)``.
+
+    Each file is read whole and split on line ends, which keeps line numbers
+    exact (a text scan split inside a file cannot number its lines); a
+    delivery file is one task.  ``eol`` is ``\r\n`` or ``\n``; a last line
+    without a line end has an empty ``eol``.
+    """
+    files = _with_file_name(_reader(spark, root).text(root, wholetext=True), root)
+    pieces = F.split(F.col("value"), "\n")
+    parts = files.select(
+        "file_name", (F.size(pieces) - 1).alias("_last"), F.posexplode(pieces).alias("_i", "_text")
+    )
+    ends_with_cr = F.col("_text").endswith("\r")
+    return parts.where(~((F.col("_i") == F.col("_last")) & (F.col("_text") == ""))).select(
+        "file_name",
+        (F.col("_i") + 1).cast("bigint").alias("line_no"),
+        F.when(ends_with_cr, F.expr("substring(_text, 1, length(_text) - 1)")).otherwise(F.col("_text")).alias("line"),
+        F.when(F.col("_i") == F.col("_last"), F.lit("")).when(ends_with_cr, F.lit("\r\n")).otherwise(F.lit("\n")).alias("eol"),
+    )
