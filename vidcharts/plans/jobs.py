@@ -319,12 +319,16 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_daily_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the deliveries in two waves, then once more as a no-op rerun; return the keyed table."""
+    """Merge each country's delivery folder in turn, then rerun as a no-op; return the keyed table.
+
+    The countries are a handful of folder names, so listing them is cheap;
+    each merge takes every not yet merged file of one folder.
+    """
     raw = trend_rows(spark, data_dir)
     table_dir = work_dir(spark, "snapshot-table")
-    first_wave = raw.where(F.pmod(F.xxhash64("source_file"), F.lit(2)) == 0)
-    upsert.merge_deliveries(first_wave, table_dir)
-    upsert.merge_deliveries(raw, table_dir)
+    countries = sorted(r.country for r in raw.select("country").distinct().collect())
+    for country in countries:
+        upsert.merge_deliveries(raw.where(F.col("country") == country), table_dir)
     upsert.merge_deliveries(raw, table_dir)
     return upsert.snapshot_table(spark, table_dir)
 
