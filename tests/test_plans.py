@@ -26,8 +26,8 @@ def test_no_python_or_cartesian_operators(spark, sf001):
     raw, chart = trend_rows(spark, sf001), chart_places(spark, sf001)
     staged = stage_counters(raw)
     frames = [
-        dedupe.dedupe_sequential(staged),
-        dedupe.dedupe_policy_diff(staged),
+        dedupe.dedupe_max_counters(staged),
+        dedupe.dedupe_last_seen(staged),
         engagement.join_chart(engagement.engagement_metrics(staged), chart),
         audits.delivery_audit(raw),
         audits.video_trending_runs(chart),
@@ -35,10 +35,18 @@ def test_no_python_or_cartesian_operators(spark, sf001):
     ]
     for df in frames:
         plan = plan_of(df)
-        for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        for bad in ("Python", "MapInArrow", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert bad not in plan, (bad, plan)
 
 
+def test_sequential_rule_uses_one_batched_python_step_after_one_shuffle(spark, sf001):
+    plan = plan_of(dedupe.dedupe_sequential(stage_counters(trend_rows(spark, sf001))))
+    assert "MapInArrow" in plan
+    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct"):
+        assert bad not in plan
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_aggregates_combine_before_the_shuffle(spark, sf001):
     plan = plan_of(dedupe.dedupe_max_counters(stage_counters(trend_rows(spark, sf001))))
     assert "partial_max" in plan

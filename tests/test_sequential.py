@@ -55,3 +55,17 @@ def test_streaming_fold_matches_brute_force(spark, rows):
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
     assert got == brute_force(rows)
+
+
+def test_fold_shuffles_rows_that_are_not_partitioned_by_key(spark):
+    from vidcharts.operators.sequential import fold_in_arrival_order
+
+    rows = [("XX", "2024-01-01", "k", "a.csv", i, 10, i % 3, 3 - i % 3, 1, "1") for i in range(1, 9)]
+    df = spark.createDataFrame(
+        rows,
+        "country string, trending_date string, video_id string, source_file string, line_no bigint, "
+        "views bigint, likes bigint, dislikes bigint, comments bigint, category string",
+    ).repartition(4, "line_no")
+    got = fold_in_arrival_order(df, ["country", "video_id", "trending_date"]).collect()
+    want = brute_force([(r[2], r[3], r[4], r[5], r[6], r[7], r[8], r[9]) for r in rows])
+    assert [(r.views, r.likes, r.dislikes, r.comments, r.category) for r in got] == [want["k"]]

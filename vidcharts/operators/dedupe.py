@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidcharts.operators.sequential import fold_in_arrival_order
@@ -47,15 +47,15 @@ def dedupe_last_seen(staged: DataFrame, key: Sequence[str] = SNAPSHOT_KEY) -> Da
     )
 
 
-def _sequential_winners(staged: DataFrame, top_views: DataFrame, key: list[str]) -> DataFrame:
+def _sequential_winners(staged: DataFrame, key: list[str]) -> DataFrame:
     # Under the rule the kept row always ends with the key's greatest views:
     # a row with more views always replaces, fewer never does.  So only rows
-    # holding the greatest views take part in the ordered fold, which then
-    # streams over each key's rows in arrival order with one kept row in memory.
-    candidates = staged.join(top_views, on=key, how="inner").where(
-        F.col("views").eqNullSafe(F.col("_top_views"))
-    )
-    return fold_in_arrival_order(candidates, key)
+    # holding the greatest views take part in the ordered fold.  The greatest
+    # views come from a window over the key, whose shuffle also leaves every
+    # key in one partition, ready for the fold's local sort.
+    top = F.max("views").over(Window.partitionBy(*key))
+    candidates = staged.withColumn("_top_views", top).where(F.col("views").eqNullSafe(F.col("_top_views")))
+    return fold_in_arrival_order(candidates, key, co_partitioned=True)
 
 
 def dedupe_sequential(staged: DataFrame, key: Sequence[str] = SNAPSHOT_KEY) -> DataFrame:
@@ -65,9 +65,7 @@ def dedupe_sequential(staged: DataFrame, key: Sequence[str] = SNAPSHOT_KEY) -> D
     ascending counter order.  A row replaces the kept one when its views are
     greater, or equal or greater with any of likes, dislikes or comments greater.
     """
-    key = list(key)
-    top = staged.groupBy(*key).agg(F.max("views").alias("_top_views"))
-    return _sequential_winners(staged, top, key)
+    return _sequential_winners(staged, list(key))
 
 
 def dedupe(staged: DataFrame, policy: str = "max", key: Sequence[str] = SNAPSHOT_KEY) -> DataFrame:
@@ -84,9 +82,8 @@ def dedupe_policy_diff(staged: DataFrame, key: Sequence[str] = SNAPSHOT_KEY) ->
         F.count(F.lit(1)).alias("rows"),
         F.max(_winner_struct(COUNTERS)).alias("_max"),
         F.max(_winner_struct(ARRIVAL + COUNTERS)).alias("_last"),
-        F.max("views").alias("_top_views"),
     )
-    sequential = _sequential_winners(staged, summary.select(*key, "_top_views"), key)
+    sequential = _sequential_winners(staged, key)
     seq = F.struct(*[sequential[c] for c in COUNTERS])
     joined = summary.join(sequential.select(*key, seq.alias("_seq")), on=key, how="inner")
 

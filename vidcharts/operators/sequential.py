@@ -136,7 +136,7 @@ def _fold_partition(batches: Iterator[pa.RecordBatch], key: list[str], out_names
         yield emit_rows([carry_row])
 
 
-def fold_in_arrival_order(candidates: DataFrame, key: Sequence[str]) -> DataFrame:
+def fold_in_arrival_order(candidates: DataFrame, key: Sequence[str], co_partitioned: bool = False) -> DataFrame:
     """One row per key: the replace rule folded over each key's rows in arrival order.
 
     Arrival order is (source_file, line_no), then ascending counters with NULL
@@ -151,5 +151,8 @@ def fold_in_arrival_order(candidates: DataFrame, key: Sequence[str]) -> DataFram
     def fold(batches):
         return _fold_partition(batches, key, out_names)
 
-    ordered = rows.repartition(*[F.col(k) for k in key]).sortWithinPartitions(*order)
-    return ordered.mapInArrow(fold, out_schema)
+    # Rows of one key must share a partition; a caller whose rows are already
+    # hash-partitioned by the key (a window or aggregate over it) skips the shuffle.
+    if not co_partitioned:
+        rows = rows.repartition(*[F.col(k) for k in key])
+    return rows.sortWithinPartitions(*order).mapInArrow(fold, out_schema)
