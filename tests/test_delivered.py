@@ -94,3 +94,36 @@ def test_tsv_reader_splits_on_tab_only(spark, tmp_path):
     assert rows[3].view_count == 10 and rows[3].likes is None and rows[3].ranking is None
     assert rows[4].ranking is None
     assert rows[0].ratings_disabled is True
+
+
+def test_delivery_lines_are_numbered_with_their_line_ends(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from vidcharts.sources.delivered import read_delivery_lines
+    from vidcharts.sources.lines import parse_snapshot_lines
+
+    # Made-up files: one with CRLF line ends and a multi-line description, one LF without a final line end.
+    write(str(tmp_path), "XX/2024-01-02.csv", HEADER + "\r\n" + rec(desc="a\r\nb") + "\r\n" + rec() + "\r\n")
+    write(str(tmp_path), "YY/2024-01-03.csv", HEADER + "\n" + rec())
+    lines = read_delivery_lines(spark, str(tmp_path)).orderBy("file_name", "line_no").collect()
+    got = [(r.file_name, r.line_no, r.eol) for r in lines]
+    assert got == [
+        ("XX/2024-01-02.csv", 1, "\r\n"), ("XX/2024-01-02.csv", 2, "\r\n"), ("XX/2024-01-02.csv", 3, "\r\n"),
+        ("XX/2024-01-02.csv", 4, "\r\n"), ("YY/2024-01-03.csv", 1, "\n"), ("YY/2024-01-03.csv", 2, ""),
+    ]
+    assert lines[2].line == 'b"'
+    parsed = parse_snapshot_lines(read_delivery_lines(spark, str(tmp_path)))
+    assert sorted((r.file_name, r.line_no) for r in parsed.collect()) == [
+        ("XX/2024-01-02.csv", 2), ("XX/2024-01-02.csv", 4), ("YY/2024-01-03.csv", 2)
+    ]
+    assert parsed.where(F.col("view_count") != 1).count() == 0
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf0001, capsys):
+    from vidcharts.__main__ import available_jobs, main
+
+    assert "engagement_report" in available_jobs()
+    assert main(["list"]) == 0
+    assert "channel_total_report" in capsys.readouterr().out
+    assert main(["run", "channel_total_top_count", sf0001]) == 0
+    assert int(capsys.readouterr().out.strip().splitlines()[-1]) > 0
