@@ -31,7 +31,6 @@ REJECTION_REASONS = (
     "bad_flag",
 )
 
-_DIGITS_OR_EMPTY = r"\A[0-9]*\z"
 _DIGITS = r"\A[0-9]+\z"
 _CATEGORY = r"\A[0-9]{1,2}\z"
 _ISO_DAY = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -96,11 +95,16 @@ def dates_ok(published_at: str = "published_at", trending_date: str = "trending_
 
 
 def counters_ok(*counters: str) -> Column:
+    """Every counter is empty or ASCII digits only; a NULL counter fails.
+
+    The counters are joined with ``|`` and matched by one expression: no
+    digit run can hold ``|``, and ``concat_ws`` skips a NULL, which leaves too
+    few separators, so this equals checking each counter on its own.
+    """
     names = counters or ("view_count", "likes", "dislikes", "comment_count")
-    cond = F.lit(True)
-    for name in names:
-        cond = cond & _true(_col(name).rlike(_DIGITS_OR_EMPTY))
-    return cond
+    joined = F.concat_ws("|", *[_col(n) for n in names])
+    pattern = r"\A" + r"\|".join(["[0-9]*"] * len(names)) + r"\z"
+    return _true(joined.rlike(pattern))
 
 
 def thumbnail_ok(thumbnail_link: str = "thumbnail_link", host: str = THUMBNAIL_HOST) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from vidcharts.functions import records as R
 from vidcharts.sources.delivered import country_of, read_raw_snapshot_csv, type_snapshot_text
-from vidcharts.sources.lines import line_counts, mark_lines, parse_snapshot_lines
+from vidcharts.sources.lines import mark_lines, parse_snapshot_lines
 
 SNAPSHOT_TABLE_COLUMNS = [
     "file_name",
@@ -93,5 +93,11 @@ def ingest_snapshot_lines(lines: DataFrame, out_dir: str, host: str = R.THUMBNAI
     marked.where(~F.col("accepted")).select("file_name", "line_no", "line").write.mode("overwrite").parquet(
         rejected_path
     )
-    counts = line_counts(marked.drop("accepted"), host)
-    return LineIngestResult(spark.read.parquet(accepted_path), spark.read.parquet(rejected_path), counts)
+    counts_path = posixpath.join(out_dir, "counts")
+    marked.groupBy("file_name").agg(
+        F.count_if("accepted").alias("accepted_lines"),
+        F.count_if(~F.col("accepted")).alias("rejected_lines"),
+    ).write.mode("overwrite").parquet(counts_path)
+    return LineIngestResult(
+        spark.read.parquet(accepted_path), spark.read.parquet(rejected_path), spark.read.parquet(counts_path)
+    )

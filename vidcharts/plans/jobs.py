@@ -156,9 +156,25 @@ def sort_metrics_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def engagement_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Metrics joined to the chart, best ratios first, exported as comma-separated text."""
-    report = engagement.engagement_report(_metrics(spark, data_dir), chart_places(spark, data_dir))
-    text.export_report(report, posixpath.join(work_dir(spark, "engagement-report"), "report"), presorted=True)
+    """Metrics joined to the chart, best ratios first, exported as comma-separated text.
+
+    The metrics are written as tab-separated files and both inputs are
+    registered as tables over their files, so the report reads them by name.
+    """
+    out = work_dir(spark, "engagement-report")
+    metrics_path = posixpath.join(out, "metrics")
+    text.write_metrics_tsv(_metrics(spark, data_dir), metrics_path)
+    metrics_schema = T.StructType(METRICS_FILE_SCHEMA.fields + [T.StructField("country", T.StringType())])
+    metrics_options = {"sep": "\t", "header": "false", "quote": '"', "escape": '"', "multiLine": "true"}
+    catalog.register_external_table(
+        spark, "trending_metrics", metrics_path, metrics_schema, "csv", metrics_options, partition_by=["country"]
+    )
+    catalog.register_external_table(
+        spark, "ranked_chart", posixpath.join(data_dir, "chart_places.parquet"), None, "parquet"
+    )
+    metrics = spark.table("trending_metrics").withColumn("trending_date", day_of("trending_date"))
+    report = engagement.engagement_report(metrics.select(*METRICS_COLUMNS), spark.table("ranked_chart"))
+    text.export_report(report, posixpath.join(out, "report"), presorted=True)
     return report
 
 

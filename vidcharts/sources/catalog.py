@@ -28,14 +28,18 @@ def register_external_table(
     spark: SparkSession,
     name: str,
     path: str,
-    schema: T.StructType,
+    schema: T.StructType | None,
     fmt: str = "csv",
     options: Mapping[str, str] | None = None,
     partition_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Drop ``name`` if it exists and register it over the files at ``path``."""
+    """Drop ``name`` if it exists and register it over the files at ``path``.
+
+    ``schema`` may be None for self-describing formats such as Parquet.
+    """
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    ddl = f"CREATE TABLE {name} ({_ddl_columns(schema)}) USING {fmt}"
+    columns = f" ({_ddl_columns(schema)})" if schema is not None else ""
+    ddl = f"CREATE TABLE {name}{columns} USING {fmt}"
     if options:
         ddl += f" OPTIONS ({_options(options)})"
     if partition_by:
