@@ -70,6 +70,28 @@ def stage_counters(raw: DataFrame, host: str = R.THUMBNAIL_HOST) -> DataFrame:
     )
 
 
+def stage_all_counters(raw: DataFrame, host: str = R.THUMBNAIL_HOST) -> DataFrame:
+    """Every raw row reduced like :func:`stage_counters`, plus ``accepted`` (the record rule).
+
+    Storing rejected rows beside accepted ones, partitioned by ``accepted``,
+    lets one pass over the raw table feed both the metrics (which read only
+    the accepted partition) and the audit counts.
+    """
+    return raw.select(
+        "country",
+        R.day_of("trending_date").alias("trending_date"),
+        "video_id",
+        R.counter_of("view_count").alias("views"),
+        R.counter_of("likes").alias("likes"),
+        R.counter_of("dislikes").alias("dislikes"),
+        R.counter_of("comment_count").alias("comments"),
+        F.col("category_id").alias("category"),
+        "source_file",
+        "line_no",
+        R.record_ok(host).alias("accepted"),
+    )
+
+
 def drop_untitled(raw: DataFrame) -> DataFrame:
     """Rows whose title is not NULL; empty and blank titles are kept."""
     return raw.where(F.col("title").isNotNull())

@@ -19,6 +19,7 @@ import posixpath
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vidcharts.functions.records import THUMBNAIL_HOST
 from vidcharts.operators.cleaning import stage_counters
@@ -36,13 +37,15 @@ def merge_deliveries(raw: DataFrame, table_dir: str, host: str = THUMBNAIL_HOST)
     spark = raw.sparkSession
     merged = _ledger(spark, table_dir)
     pending = raw if merged is None else raw.join(merged.distinct(), on="source_file", how="left_anti")
-    if pending.isEmpty():
+    # The names of the pending files are a short list (one per delivery file).
+    files = sorted(r.source_file for r in pending.select("source_file").distinct().collect())
+    if not files:
         return False
     merge_id = uuid.uuid4().hex
-    winners = dedupe_max_counters(stage_counters(pending, host))
+    winners = dedupe_max_counters(stage_counters(pending.where(F.col("source_file").isin(files)), host))
     winners.write.mode("overwrite").parquet(posixpath.join(table_dir, "merges", f"merge_id={merge_id}"))
-    files = pending.select("source_file").distinct()
-    files.write.mode("overwrite").parquet(posixpath.join(table_dir, "ledger", f"merge_id={merge_id}"))
+    ledger = spark.createDataFrame([(f,) for f in files], "source_file string")
+    ledger.write.mode("overwrite").parquet(posixpath.join(table_dir, "ledger", f"merge_id={merge_id}"))
     return True
 
 
