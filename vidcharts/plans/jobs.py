@@ -335,16 +335,16 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_daily_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each country's delivery folder in turn, then rerun as a no-op; return the keyed table.
+    """Merge one country's deliveries, then all the others, then rerun as a no-op; return the table.
 
-    The countries are a handful of folder names, so listing them is cheap;
-    each merge takes every not yet merged file of one folder.
+    The second merge takes only files the ledger does not hold yet, and the
+    rerun finds none, so it writes nothing.
     """
     raw = trend_rows(spark, data_dir)
     table_dir = work_dir(spark, "snapshot-table")
-    countries = sorted(r.country for r in raw.select("country").distinct().collect())
-    for country in countries:
-        upsert.merge_deliveries(raw.where(F.col("country") == country), table_dir)
+    first_country = raw.agg(F.min("country")).first()[0]
+    upsert.merge_deliveries(raw.where(F.col("country") == first_country), table_dir)
+    upsert.merge_deliveries(raw, table_dir)
     upsert.merge_deliveries(raw, table_dir)
     return upsert.snapshot_table(spark, table_dir)
 
