@@ -99,3 +99,15 @@ def test_drop_description_packs_fields_with_empty_nulls(spark, raw):
     parts = row.packed.split("͹")
     assert len(parts) == 15
     assert parts[0] == "" and parts[1] == 'A, "quoted" title' and parts[4] == "Chan "
+
+
+def test_timestamps_ignore_the_session_time_zone(spark):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on this day does not exist in New York; the UTC text must keep its wall clock.
+        df = spark.createDataFrame([("2024-03-10T02:30:00Z",), ("2024-02-30T00:00:00Z",), ("2024-03-10 02:30",)], "t string")
+        got = [r[0] for r in df.select(R.timestamp_of("t")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert [str(g) if g else None for g in got] == ["2024-03-10 02:30:00", None, None]

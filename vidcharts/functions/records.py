@@ -57,9 +57,23 @@ def day_of(text: str | Column) -> Column:
     return F.when(head.rlike(_ISO_DAY), head.try_cast("date"))
 
 
+_ISO_INSTANT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
+
+
 def timestamp_of(text: str | Column) -> Column:
-    """A UTC ISO timestamp text (``YYYY-MM-DDTHH:MM:SSZ``) as TIMESTAMP_NTZ, NULL if unreadable."""
-    return F.try_to_timestamp(_col(text), F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'")).cast("timestamp_ntz")
+    """A UTC ISO timestamp text (``YYYY-MM-DDTHH:MM:SSZ``) as TIMESTAMP_NTZ, NULL if unreadable.
+
+    Built from its fields, so the session time zone never shifts the wall
+    clock (parsing through a zoned timestamp would move times that fall in a
+    daylight-saving gap).
+    """
+    c = _col(text)
+
+    def part(start: int, length: int) -> Column:
+        return F.substring(c, start, length).cast("int")
+
+    made = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2))
+    return F.when(c.rlike(_ISO_INSTANT), made)
 
 
 def counter_of(text: str | Column) -> Column:
