@@ -105,7 +105,7 @@ def test_delivery_lines_are_numbered_with_their_line_ends(spark, tmp_path):
     # Made-up files: one with CRLF line ends and a multi-line description, one LF without a final line end.
     write(str(tmp_path), "XX/2024-01-02.csv", HEADER + "\r\n" + rec(desc="a\r\nb") + "\r\n" + rec() + "\r\n")
     write(str(tmp_path), "YY/2024-01-03.csv", HEADER + "\n" + rec())
-    lines = read_delivery_lines(spark, str(tmp_path)).orderBy("file_name", "line_no").collect()
+    lines = read_delivery_lines(spark, str(tmp_path), whole_files=True).orderBy("file_name", "line_no").collect()
     got = [(r.file_name, r.line_no, r.eol) for r in lines]
     assert got == [
         ("XX/2024-01-02.csv", 1, "\r\n"), ("XX/2024-01-02.csv", 2, "\r\n"), ("XX/2024-01-02.csv", 3, "\r\n"),
@@ -127,3 +127,22 @@ def test_command_line_lists_and_runs_jobs(spark, sf0001, capsys):
     assert "channel_total_report" in capsys.readouterr().out
     assert main(["run", "channel_total_top_count", sf0001]) == 0
     assert int(capsys.readouterr().out.strip().splitlines()[-1]) > 0
+
+
+def test_splittable_line_reader_numbers_lines_across_blocks(spark, tmp_path):
+    from vidcharts.sources.delivered import read_delivery_lines
+
+    # Made-up file of 20,000 numbered lines with mixed line ends, read in small blocks.
+    body = "".join(f"line {i}" + ("\r\n" if i % 3 == 0 else "\n") for i in range(1, 20001))
+    write(str(tmp_path), "XX/2024-01-02.csv", body)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        df = read_delivery_lines(spark, str(tmp_path))
+        assert df.rdd.getNumPartitions() > 4
+        rows = df.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    got = sorted((r.line_no, r.line, r.eol) for r in rows)
+    want = [(i, f"line {i}", "\r\n" if i % 3 == 0 else "\n") for i in range(1, 20001)]
+    assert got == want

@@ -7,7 +7,7 @@ way, otherwise from the file's path below the root.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vidcharts.functions import records as R
@@ -158,14 +158,46 @@ def country_of(file_name: str | Column) -> Column:
     return F.substring(c, 1, 2)
 
 
-def read_delivery_lines(spark: SparkSession, root: str) -> DataFrame:
+def read_delivery_lines(spark: SparkSession, root: str, whole_files: bool = False) -> DataFrame:
     """Delivery files as numbered physical lines: ``(file_name, line_no, line, eol)``.
 
-    Each file is read whole and split on line ends, which keeps line numbers
-    exact (a text scan split inside a file cannot number its lines); a
-    delivery file is one task.  ``eol`` is ``\r\n`` or ``\n``; a last line
-    without a line end has an empty ``eol``.
+    By default the files are read as splittable text, so a large delivery
+    file is spread over many tasks.  Each line keeps the block it was read
+    from and its place in the scan; a per-block count table (one row per file
+    block) gives each block's first line number.  ``eol`` is ``\r\n`` when
+    the line ended with a carriage return, else ``\n``.
+
+    ``whole_files=True`` reads each file as one value instead, which also
+    tells a missing final line end (``eol`` empty) apart, at the price of one
+    task and one in-memory value per file.
     """
+    if whole_files:
+        return _read_whole_file_lines(spark, root)
+    scan = _with_file_name(_reader(spark, root).option("lineSep", "\n").text(root), root)
+    lines = scan.select(
+        "file_name",
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_tag"),
+        F.col("value").alias("_text"),
+    )
+    blocks = lines.groupBy("file_name", "_block").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_tag").alias("_first")
+    )
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.withColumn("_start", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    # Both sides scan the same files with the same splits, so a line's tag is
+    # the same on each side, and a retried task reproduces it.
+    numbered = lines.join(offsets, on=["file_name", "_block"], how="inner")
+    ends_with_cr = F.col("_text").endswith("\r")
+    return numbered.select(
+        "file_name",
+        (F.col("_start") + F.col("_tag") - F.col("_first") + 1).cast("bigint").alias("line_no"),
+        F.when(ends_with_cr, F.expr("substring(_text, 1, length(_text) - 1)")).otherwise(F.col("_text")).alias("line"),
+        F.when(ends_with_cr, F.lit("\r\n")).otherwise(F.lit("\n")).alias("eol"),
+    )
+
+
+def _read_whole_file_lines(spark: SparkSession, root: str) -> DataFrame:
     files = _with_file_name(_reader(spark, root).text(root, wholetext=True), root)
     pieces = F.split(F.col("value"), "\n")
     parts = files.select(
