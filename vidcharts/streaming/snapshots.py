@@ -11,6 +11,12 @@ Best-scrape upsert
     stream.  A replayed batch overwrites its own folder, so a restart from the
     checkpoint never counts a record twice.
 
+Engagement metrics
+    A stateful streaming aggregation keeps each key's winner in the state
+    store and emits the keys whose winner changed in a micro-batch, with their
+    ratios and whether all four are defined; the current metrics are each
+    key's latest emitted row, when defined.
+
 Daily top-50 counts
     A stateful streaming aggregation keeps one count per (country, channel,
     day) in the state store and emits the changed counts of each micro-batch
@@ -28,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vidcharts.functions import records as R
+from vidcharts.functions.ratios import all_ratios_defined
 from vidcharts.operators.cleaning import stage_counters
 from vidcharts.operators.dedupe import dedupe_max_counters
 from vidcharts.operators.engagement import keep_finite_ratios, with_ratios
@@ -85,6 +92,53 @@ def current_metrics(spark: SparkSession, out_dir: str) -> DataFrame:
     return keep_finite_ratios(with_ratios(best_scrape_table(spark, out_dir))).select(*METRICS_COLUMNS)
 
 
+def start_metrics_stream(
+    spark: SparkSession,
+    source_dir: str,
+    out_dir: str,
+    schema: T.StructType = RAW_STREAM_SCHEMA,
+    files_per_batch: int = 50,
+    host: str = R.THUMBNAIL_HOST,
+):
+    """Start (or resume) the stream that keeps engagement metrics current.
+
+    A stateful aggregation holds each key's winner (greatest counters) in the
+    state store; every micro-batch emits the keys whose winner changed, with
+    their four ratios and whether all are defined.  A key whose new winner
+    has an undefined ratio drops out of the metrics, and comes back when a
+    later winner has all four.
+    """
+    updates = posixpath.join(out_dir, "metric_updates")
+
+    def write_changes(batch: DataFrame, batch_id: int) -> None:
+        changed = with_ratios(batch).withColumn("defined", all_ratios_defined())
+        changed.write.mode("overwrite").parquet(_batch_path(updates, batch_id))
+
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    winners = (
+        stage_counters(stream, host)
+        .groupBy("country", "video_id", "trending_date")
+        .agg(F.max(F.struct("views", "likes", "dislikes", "comments", "category")).alias("_w"))
+        .select("country", "video_id", "trending_date", "_w.*")
+    )
+    return (
+        winners.writeStream.outputMode("update")
+        .foreachBatch(write_changes)
+        .option("checkpointLocation", posixpath.join(out_dir, "metrics_checkpoint"))
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def maintained_metrics(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current metrics: each key's latest emitted winner, kept when its ratios are all defined."""
+    updates = spark.read.parquet(posixpath.join(out_dir, "metric_updates"))
+    key = ["country", "video_id", "trending_date"]
+    values = [c for c in updates.columns if c not in key and c != "batch_id"]
+    latest = updates.groupBy(*key).agg(F.max_by(F.struct(*values), "batch_id").alias("_m"))
+    return latest.select(*key, "_m.*").where("defined").select(*METRICS_COLUMNS)
+
+
 def start_channel_daily_counts(
     spark: SparkSession,
     source_dir: str,
