@@ -65,6 +65,8 @@ PAIRS = {
     "channel_title_history": (jobs.channel_title_history, S.CHANNEL_TITLE_HISTORY_SQL),
     "category_daily_share": (jobs.category_daily_share, S.CATEGORY_DAILY_SHARE_SQL),
     "engagement_trend": (jobs.engagement_trend, S.ENGAGEMENT_TREND_SQL),
+    "rank_movement": (jobs.rank_movement, S.RANK_MOVEMENT_SQL),
+    "channel_reach_by_country": (jobs.channel_reach_by_country, S.CHANNEL_REACH_BY_COUNTRY_SQL),
 }
 
 
@@ -78,7 +80,8 @@ ODD = [
     "dedupe_sequential", "dedupe_policy_diff", "engagement_report", "engagement_report_notebook",
     "channel_daily_report", "channel_total_report", "delivery_audit", "chart_integrity_check",
     "video_trending_runs", "cross_country_videos", "daily_leaderboard", "assign_chart_rank",
-    "parse_snapshot_lines", "ingest_audit", "validate_snapshot_rows",
+    "parse_snapshot_lines", "ingest_audit", "validate_snapshot_rows", "rank_movement",
+    "channel_reach_by_country",
 ]
 
 

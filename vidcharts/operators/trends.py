@@ -41,3 +41,38 @@ def engagement_trend(metrics: DataFrame) -> DataFrame:
         F.max_by("likes_to_views_ratio", "trending_date").alias("last_ratio"),
     )
     return summary.withColumn("ratio_change", F.col("last_ratio") - F.col("first_ratio"))
+
+
+def rank_movement(chart: DataFrame) -> DataFrame:
+    """Per (country, video, chart day): best place, the previous chart day's best place, and the change.
+
+    A positive change means the video climbed.  The window runs over one row
+    per video and day (a video's chart days), never over chart rows.
+    """
+    per_day = chart.groupBy("country", "video_id", "trending_date").agg(
+        F.min("ranking").cast("int").alias("ranking")
+    )
+    w = Window.partitionBy("country", "video_id").orderBy("trending_date")
+    return (
+        per_day.withColumn("previous_day", F.lag("trending_date").over(w))
+        .withColumn("previous_ranking", F.lag("ranking").over(w))
+        .withColumn("change", (F.col("previous_ranking") - F.col("ranking")).cast("int"))
+    )
+
+
+def channel_reach_by_country(chart: DataFrame, n: int = 50) -> DataFrame:
+    """Channels charting in two or more countries: top-n places per country and that country's share.
+
+    The share is NULL for a channel with no top-n place anywhere.
+    """
+    per_country = chart.groupBy("channel_id", "country").agg(
+        F.count_if(F.col("ranking") <= n).cast("bigint").alias("top_places"),
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+    )
+    channel = Window.partitionBy("channel_id")
+    return (
+        per_country.withColumn("countries", F.count(F.lit(1)).over(channel).cast("bigint"))
+        .withColumn("share", F.try_divide(F.col("top_places"), F.sum("top_places").over(channel)))
+        .where(F.col("countries") >= 2)
+        .select("channel_id", "country", "countries", "rows", "top_places", "share")
+    )

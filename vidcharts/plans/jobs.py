@@ -399,3 +399,11 @@ def category_daily_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engagement_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.engagement_trend(_metrics(spark, data_dir))
+
+
+def rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.rank_movement(chart_places(spark, data_dir))
+
+
+def channel_reach_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.channel_reach_by_country(chart_places(spark, data_dir))

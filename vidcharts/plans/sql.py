@@ -575,3 +575,27 @@ s AS (
     FROM metrics GROUP BY country, video_id)
 SELECT *, last_ratio - first_ratio AS ratio_change FROM s
 """
+
+RANK_MOVEMENT_SQL = """
+WITH d AS (
+    SELECT country, video_id, trending_date, CAST(min(ranking) AS INTEGER) AS ranking
+    FROM chart_places GROUP BY ALL)
+SELECT *,
+       lag(trending_date) OVER w AS previous_day,
+       lag(ranking) OVER w AS previous_ranking,
+       CAST(lag(ranking) OVER w - ranking AS INTEGER) AS change
+FROM d
+WINDOW w AS (PARTITION BY country, video_id ORDER BY trending_date)
+"""
+
+CHANNEL_REACH_BY_COUNTRY_SQL = """
+WITH c AS (
+    SELECT channel_id, country, CAST(count(*) FILTER (WHERE ranking <= 50) AS BIGINT) AS top_places,
+           CAST(count(*) AS BIGINT) AS rows
+    FROM chart_places GROUP BY channel_id, country),
+w AS (
+    SELECT *, CAST(count(*) OVER (PARTITION BY channel_id) AS BIGINT) AS countries,
+           top_places / NULLIF(sum(top_places) OVER (PARTITION BY channel_id), 0) AS share
+    FROM c)
+SELECT channel_id, country, countries, rows, top_places, share FROM w WHERE countries >= 2
+"""
