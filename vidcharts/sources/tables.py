@@ -12,15 +12,22 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vidcharts.sinks.storage import total_bytes
+
+
+# Largest input that is spread over the cluster when it has too few splits.
+SPREAD_LIMIT_BYTES = 1 << 30
+
 
 def spread_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has cores.
+    """Spread a small scan that has fewer splits than the cluster has cores.
 
-    A table stored as one large row group is read by a single task, which
-    then also runs every narrow step after the scan (record checks, regular
+    A file stored as one large row group is read by a single task, which then
+    also runs every narrow step after the scan (record checks, regular
     expressions).  When the scan has fewer partitions than the default
-    parallelism it is repartitioned round-robin to that many; a large table
-    has far more splits than cores and is left as it is, with no shuffle.
+    parallelism and its files hold at most ``SPREAD_LIMIT_BYTES``, it is
+    repartitioned round-robin to that many, a cheap shuffle.  Larger inputs,
+    and inputs with enough splits, are left as they are.
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
@@ -28,7 +35,9 @@ def spread_scan(df: DataFrame) -> DataFrame:
     except Exception:
         # Sessions without a SparkContext (Spark Connect) leave the scan as it is.
         return df
-    return df.repartition(cores) if splits < cores else df
+    if splits >= cores or total_bytes(df.sparkSession, df.inputFiles()) > SPREAD_LIMIT_BYTES:
+        return df
+    return df.repartition(cores)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
