@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vidcharts.functions.records import day_of
-
 from vidcharts.operators import approx, audits, channels, cleaning, dedupe, engagement, leaderboard, numbering, trends
 from vidcharts.plans import country_reports, upsert
 from vidcharts.plans.ingest import ingest_snapshot_lines
@@ -40,10 +39,12 @@ def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key, chart day, counters as numbers and category for every raw row, unvalidated."""
     return cleaning.project_counters(trend_rows(spark, data_dir))
 
 
 def drop_untitled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows with a title, all columns unchanged."""
     return cleaning.drop_untitled(trend_rows(spark, data_dir))
 
 
@@ -65,6 +66,7 @@ def drop_description(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted counters stored partitioned by country and read back."""
     out = posixpath.join(work_dir(spark, "staged"), "staged")
     return store_staged(_staged(spark, data_dir), out)
 
@@ -73,18 +75,22 @@ def stage_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_max_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One accepted scrape per key: the greatest counters."""
     return dedupe.dedupe_max_counters(_staged(spark, data_dir))
 
 
 def dedupe_sequential(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One accepted scrape per key by the replace rule in arrival order."""
     return dedupe.dedupe_sequential(_staged(spark, data_dir))
 
 
 def dedupe_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One accepted scrape per key: the last to arrive."""
     return dedupe.dedupe_last_seen(_staged(spark, data_dir))
 
 
 def dedupe_policy_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys where the three duplicate policies pick different counters."""
     return dedupe.dedupe_policy_diff(_staged(spark, data_dir))
 
 
@@ -92,10 +98,12 @@ def dedupe_policy_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def engagement_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four ratios of every chart row."""
     return engagement.chart_ratios(chart_places(spark, data_dir))
 
 
 def keep_finite_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart rows whose four ratios are all defined."""
     return engagement.keep_finite_ratios(engagement.chart_ratios(chart_places(spark, data_dir)))
 
 
@@ -106,10 +114,12 @@ def engagement_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def engagement_metrics_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Engagement metrics where the last scrape to arrive wins."""
     return engagement.engagement_metrics(_staged(spark, data_dir), policy="last_seen")
 
 
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country: rows read, accepted, keys and keys with an undefined ratio."""
     raw = trend_rows(spark, data_dir)
     return audits.ingest_audit(raw, cleaning.stage_counters(raw))
 
@@ -124,12 +134,14 @@ def resume_engagement_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_metrics_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics written as tab-separated text per country and read back."""
     path = posixpath.join(work_dir(spark, "metrics-tsv"), "metrics")
     text.write_metrics_tsv(_metrics(spark, data_dir), path)
     return text.read_metrics_tsv(spark, path)
 
 
 def register_metrics_table(spark: SparkSession, data_dir: str, name: str = "trending_metrics") -> DataFrame:
+    """Metrics files registered as a named table and read back by name."""
     path = posixpath.join(work_dir(spark, "metrics-table"), "metrics")
     text.write_metrics_tsv(_metrics(spark, data_dir), path)
     schema = T.StructType(METRICS_FILE_SCHEMA.fields + [T.StructField("country", T.StringType())])
@@ -148,10 +160,12 @@ def register_chart_tables(spark: SparkSession, data_dir: str, name: str = "ranke
 
 
 def unranked_metrics_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics keys with no chart row."""
     return engagement.unranked_metrics_keys(_metrics(spark, data_dir), chart_places(spark, data_dir))
 
 
 def sort_metrics_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics numbered by country, day and video, best ratios first."""
     return engagement.sort_metrics_by_key(_metrics(spark, data_dir))
 
 
@@ -179,20 +193,24 @@ def engagement_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def views_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics joined to the chart, most viewed first, exported as comma-separated text."""
     report = engagement.views_report(_metrics(spark, data_dir), chart_places(spark, data_dir))
     text.export_report(report, posixpath.join(work_dir(spark, "views-report"), "report"), presorted=True)
     return report
 
 
 def top_engagement_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The first n rows of the engagement report."""
     return engagement.top_engagement_rows(_metrics(spark, data_dir), chart_places(spark, data_dir), n)
 
 
 def engagement_report_notebook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratios of every titled raw row joined to the chart, undefined ratios last."""
     return engagement.engagement_report_notebook(trend_rows(spark, data_dir), chart_places(spark, data_dir))
 
 
 def engagement_report_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratios of every chart row in Spark SQL over a published view, best first."""
     return engagement.engagement_report_sql(spark, chart_places(spark, data_dir))
 
 
@@ -200,28 +218,34 @@ def engagement_report_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_top_ranked(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
+    """Chart rows within the top n places."""
     return channels.filter_top_ranked(chart_places(spark, data_dir), n)
 
 
 def channel_category_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct categories per channel and title."""
     return channels.channel_category_diversity(chart_places(spark, data_dir))
 
 
 def channel_daily_top_count(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
+    """Top-n places per channel and chart day."""
     return channels.channel_daily_top_count(chart_places(spark, data_dir), n)
 
 
 def channel_total_top_count(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
+    """Top-n places per channel over all days."""
     return channels.channel_total_top_count(chart_places(spark, data_dir), n)
 
 
 def channel_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily top-50 counts with each title's diversity, exported as comma-separated text."""
     report = channels.channel_daily_report(chart_places(spark, data_dir))
     text.export_report(report, posixpath.join(work_dir(spark, "channel-daily"), "report"), presorted=True)
     return report
 
 
 def channel_total_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-day top-50 counts with each title's diversity, exported as comma-separated text."""
     report = channels.channel_total_report(chart_places(spark, data_dir))
     text.export_report(report, posixpath.join(work_dir(spark, "channel-total"), "report"), presorted=True)
     return report
@@ -248,6 +272,7 @@ def export_channel_total_report(spark: SparkSession, data_dir: str, sep: str = "
 
 
 def channel_title_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channels listed under more than one title."""
     return channels.channel_title_variants(chart_places(spark, data_dir))
 
 
@@ -264,20 +289,24 @@ def daily_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_top_videos(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ten most viewed accepted scrapes of each country and day."""
     return leaderboard.daily_top_videos(_staged(spark, data_dir), n)
 
 
 def write_leaderboard_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leaderboard written as text lines per country and read back in file order."""
     path = posixpath.join(work_dir(spark, "leaderboard-text"), "lines")
     text.write_leaderboard_text(leaderboard.daily_leaderboard(_staged(spark, data_dir)), path)
     return text.read_leaderboard_text(spark, path)
 
 
 def sort_by_views_likes_asc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted scrapes numbered from least to most viewed, then by likes."""
     return leaderboard.sort_by_views_likes_asc(_staged(spark, data_dir))
 
 
 def assign_chart_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A ranked chart rebuilt from raw rows in arrival order."""
     return leaderboard.assign_chart_rank(trend_rows(spark, data_dir))
 
 
@@ -285,34 +314,42 @@ def assign_chart_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: rows, accepted rows, exact repeats, late rows, distinct keys."""
     return audits.delivery_audit(trend_rows(spark, data_dir))
 
 
 def late_arrivals_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and videos per country and delivery delay in days."""
     return audits.late_arrivals_report(trend_rows(spark, data_dir))
 
 
 def chart_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country and day: chart size, repeated videos, repeated and missing places."""
     return audits.chart_integrity_check(chart_places(spark, data_dir))
 
 
 def video_trending_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country and video: chart days, appearances, best place, first and last day."""
     return audits.video_trending_runs(chart_places(spark, data_dir))
 
 
 def cross_country_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Videos charted in two or more countries."""
     return audits.cross_country_videos(chart_places(spark, data_dir))
 
 
 def ranked_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart keys listed more than once."""
     return audits.ranked_duplicate_keys(chart_places(spark, data_dir))
 
 
 def approx_distinct_videos_per_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct videos per channel, exact for small counts."""
     return approx.approx_distinct_videos_per_channel(chart_places(spark, data_dir))
 
 
 def approx_ratio_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median and 90th percentile of likes per view, per country and category."""
     return approx.approx_ratio_quantiles(chart_places(spark, data_dir))
 
 
@@ -390,20 +427,25 @@ def reports_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def channel_title_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last chart day of each channel title."""
     return trends.channel_title_history(chart_places(spark, data_dir))
 
 
 def category_daily_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's share of the day's top-50 places."""
     return trends.category_daily_share(chart_places(spark, data_dir))
 
 
 def engagement_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likes-to-views ratio on a video's first and last metrics day, and the change."""
     return trends.engagement_trend(_metrics(spark, data_dir))
 
 
 def rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each video's change of place from its previous chart day."""
     return trends.rank_movement(chart_places(spark, data_dir))
 
 
 def channel_reach_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-50 places per country for channels charting in several countries."""
     return trends.channel_reach_by_country(chart_places(spark, data_dir))
