@@ -48,3 +48,19 @@ def test_reporting_job_writes_every_report_for_every_country(spark, sf0001, tmp_
     for name in ("channel_daily_report", "channel_total_report"):
         assert {r.country for r in summary if r.report == name} <= countries
     assert all(r.rows > 0 for r in summary)
+
+
+def test_compaction_keeps_the_table_and_later_merges(spark, sf0001, tmp_path):
+    raw = trend_rows(spark, sf0001)
+    table = str(tmp_path / "table")
+    early = raw.where("substring(source_file, 4, 10) <= '2021-06-30'")
+    upsert.merge_deliveries(early.where("country = 'BR'"), table)
+    upsert.merge_deliveries(early, table)
+    base = upsert.compact(spark, table)
+    assert base.endswith("base_id=1")
+    upsert.merge_deliveries(raw, table)
+    expected = normalise(dedupe_max_counters(stage_counters(raw)).collect())
+    assert normalise(upsert.snapshot_table(spark, table).collect()) == expected
+    assert upsert.compact(spark, table).endswith("base_id=2")
+    assert normalise(upsert.snapshot_table(spark, table).collect()) == expected
+    assert not upsert.merge_deliveries(raw, table)
