@@ -111,3 +111,11 @@ def test_timestamps_ignore_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert [str(g) if g else None for g in got] == ["2024-03-10 02:30:00", None, None]
+
+
+def test_without_description_keeps_the_other_columns(raw):
+    from vidcharts.operators.cleaning import without_description
+
+    out = without_description(raw)
+    assert out.columns == [c for c in raw.columns if c != "description"]
+    assert out.count() == raw.count()

@@ -97,6 +97,11 @@ def drop_untitled(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("title").isNotNull())
 
 
+def without_description(raw: DataFrame) -> DataFrame:
+    """Raw rows with the free-text description removed and every other column kept."""
+    return raw.drop("description")
+
+
 def drop_description(raw: DataFrame, separator: str = PACK_SEPARATOR) -> DataFrame:
     """Remove the description and pack the 15 snapshot fields into one text value.
 
