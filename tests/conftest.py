@@ -21,7 +21,6 @@ if ROOT not in sys.path:
 def spark():
     from pyspark.sql import SparkSession
 
-    checkpoints = tempfile.mkdtemp(prefix="vidcharts-test-")
     session = (
         SparkSession.builder.master("local[8]")
         .appName("vidcharts-tests")
@@ -29,10 +28,12 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.checkpoint.dir", checkpoints)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    # Keep the session's spark.checkpoint.dir; only a session without one gets a private folder.
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="vidcharts-test-"))
     yield session
     session.stop()
 
