@@ -53,3 +53,24 @@ def test_quantiles_fall_inside_the_one_percent_rank_band(spark, sf001):
             lo = values[max(0, math.ceil((q - 0.01) * n) - 1)]
             hi = values[min(n - 1, math.ceil((q + 0.01) * n) - 1)]
             assert lo <= est <= hi, (k, q, lo, est, hi)
+
+
+def test_category_median_falls_inside_the_one_percent_rank_band(spark, sf001):
+    from vidcharts.operators.cleaning import stage_counters
+    from vidcharts.operators.engagement import engagement_metrics
+    from vidcharts.operators.trends import category_engagement
+    from vidcharts.sources.tables import trend_rows
+
+    metrics = engagement_metrics(stage_counters(trend_rows(spark, sf001)))
+    groups = {}
+    for r in metrics.select("country", "trending_date", "category", "likes_to_views_ratio").collect():
+        groups.setdefault((r.country, r.trending_date, r.category), []).append(r.likes_to_views_ratio)
+    got = {(r.country, r.trending_date, r.category): r for r in category_engagement(metrics).collect()}
+    assert set(got) == set(groups)
+    for k, values in groups.items():
+        values.sort()
+        n = len(values)
+        assert got[k].videos == n
+        lo = values[max(0, math.ceil(0.49 * n) - 1)]
+        hi = values[min(n - 1, math.ceil(0.51 * n) - 1)]
+        assert lo <= got[k].median_likes_to_views <= hi

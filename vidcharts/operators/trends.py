@@ -76,3 +76,19 @@ def channel_reach_by_country(chart: DataFrame, n: int = 50) -> DataFrame:
         .where(F.col("countries") >= 2)
         .select("channel_id", "country", "countries", "rows", "top_places", "share")
     )
+
+
+# Rank accuracy of the median sketch: rank error at most 1 / MEDIAN_ACCURACY.
+MEDIAN_ACCURACY = 10_000
+
+
+def category_engagement(metrics: DataFrame) -> DataFrame:
+    """Per (country, chart day, category): metrics keys and the estimated median likes-to-views ratio.
+
+    The median comes from a mergeable quantile sketch, so a category holding
+    most of a day's keys is summarised map-side instead of gathered in one task.
+    """
+    return metrics.groupBy("country", "trending_date", "category").agg(
+        F.count(F.lit(1)).cast("bigint").alias("videos"),
+        F.percentile_approx("likes_to_views_ratio", 0.5, MEDIAN_ACCURACY).alias("median_likes_to_views"),
+    )

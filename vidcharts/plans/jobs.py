@@ -449,3 +449,8 @@ def rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_reach_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-50 places per country for channels charting in several countries."""
     return trends.channel_reach_by_country(chart_places(spark, data_dir))
+
+
+def category_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median likes-to-views ratio per country, chart day and category."""
+    return trends.category_engagement(_metrics(spark, data_dir))
