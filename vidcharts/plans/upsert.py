@@ -12,10 +12,8 @@ A ledger of merged file names makes a rerun a no-op: files already in the
 ledger are skipped.  The merge folder is written before its ledger entry, so
 a merge stopped in between is simply repeated, which changes nothing.
 
-As merges pile up, :func:`compact` writes the current table as a base and
-records which merges it covers; reads then take the newest base plus the
-merges it does not cover (skipped by partition pruning).  Nothing is deleted:
-old merge folders stay until an operator removes them.
+As merges pile up, :func:`compact` folds them into a base (see
+:mod:`vidcharts.sinks.merge_store`); nothing is deleted.
 """
 
 from __future__ import annotations
@@ -29,7 +27,8 @@ from pyspark.sql import functions as F
 from vidcharts.functions.records import THUMBNAIL_HOST
 from vidcharts.operators.cleaning import stage_counters
 from vidcharts.operators.dedupe import dedupe_max_counters
-from vidcharts.sinks.storage import child_names, is_complete, path_exists
+from vidcharts.sinks import merge_store
+from vidcharts.sinks.storage import path_exists
 
 
 def _ledger(spark: SparkSession, table_dir: str) -> DataFrame | None:
@@ -54,50 +53,14 @@ def merge_deliveries(raw: DataFrame, table_dir: str, host: str = THUMBNAIL_HOST)
     return True
 
 
-def _latest_base(spark: SparkSession, table_dir: str) -> str | None:
-    bases = posixpath.join(table_dir, "bases")
-    if not path_exists(spark, bases):
-        return None
-    # A base is complete once its list of covered merges, written last, is complete.
-    done = [
-        n
-        for n in child_names(spark, bases)
-        if n.startswith("base_id=") and is_complete(spark, posixpath.join(bases, n, "covers"))
-    ]
-    return posixpath.join(bases, max(done, key=lambda n: int(n.split("=", 1)[1]))) if done else None
-
-
 def snapshot_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The best-scrape table: the winner per key over the newest base and every merge after it."""
-    merges_path = posixpath.join(table_dir, "merges")
-    if not path_exists(spark, merges_path):
-        raise FileNotFoundError(f"no merges under {table_dir}")
-    merges = spark.read.parquet(merges_path)
-    base = _latest_base(spark, table_dir)
-    if base is None:
-        return dedupe_max_counters(merges.drop("merge_id"))
-    covered = [r.merge_id for r in spark.read.parquet(posixpath.join(base, "covers")).collect()]
-    newer = merges.where(~F.col("merge_id").isin(covered)).drop("merge_id")
-    rows = spark.read.parquet(posixpath.join(base, "rows"))
-    return dedupe_max_counters(rows.unionByName(newer))
+    return merge_store.read_merged(spark, table_dir, "merges", "merge_id")
 
 
 def compact(spark: SparkSession, table_dir: str) -> str:
-    """Write the current table as a new base covering every merge so far; return its folder.
-
-    The merge ids are a short list (one per merge), kept beside the base.
-    """
-    merges_path = posixpath.join(table_dir, "merges")
-    covered = sorted(n.split("=", 1)[1] for n in child_names(spark, merges_path) if n.startswith("merge_id="))
-    current = snapshot_table(spark, table_dir)
-    previous = _latest_base(spark, table_dir)
-    number = int(previous.rsplit("=", 1)[1]) + 1 if previous else 1
-    base = posixpath.join(table_dir, "bases", f"base_id={number}")
-    current.write.mode("overwrite").parquet(posixpath.join(base, "rows"))
-    spark.createDataFrame([(m,) for m in covered], "merge_id string").write.mode("overwrite").parquet(
-        posixpath.join(base, "covers")
-    )
-    return base
+    """Fold every complete merge into a new base that later reads start from; return its folder."""
+    return merge_store.compact(spark, table_dir, "merges", "merge_id")
 
 
 def merged_files(spark: SparkSession, table_dir: str) -> DataFrame:

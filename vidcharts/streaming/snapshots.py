@@ -39,6 +39,7 @@ from vidcharts.operators.cleaning import stage_counters
 from vidcharts.operators.dedupe import dedupe_max_counters
 from vidcharts.operators.engagement import keep_finite_ratios, with_ratios
 from vidcharts.schemas import METRICS_COLUMNS
+from vidcharts.sinks import merge_store
 
 RAW_STREAM_SCHEMA = T.StructType(
     [T.StructField(n, T.StringType()) for n in (
@@ -82,9 +83,13 @@ def start_snapshot_upsert(
 
 
 def best_scrape_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The keyed best-scrape table: the winner per key over every merged batch."""
-    updates = spark.read.parquet(posixpath.join(out_dir, "updates"))
-    return dedupe_max_counters(updates.drop("batch_id"))
+    """The keyed best-scrape table: the winner per key over the newest base and every later batch."""
+    return merge_store.read_merged(spark, out_dir, "updates", "batch_id")
+
+
+def compact_best_scrape_table(spark: SparkSession, out_dir: str) -> str:
+    """Fold the completed micro-batches into a base; safe while the stream keeps running."""
+    return merge_store.compact(spark, out_dir, "updates", "batch_id")
 
 
 def current_metrics(spark: SparkSession, out_dir: str) -> DataFrame:
