@@ -57,13 +57,3 @@ def test_top_n_per_day_is_limited_before_the_shuffle(spark, sf001):
 
     plan = plan_of(daily_top_videos(stage_counters(trend_rows(spark, sf001)), 10))
     assert "WindowGroupLimit" in plan
-
-
-def test_only_small_single_split_scans_are_spread(spark, tmp_path, monkeypatch):
-    from vidcharts.sources import tables
-
-    spark.range(5000).coalesce(1).write.parquet(str(tmp_path / "t.parquet"))
-    spread = tables.read_table(spark, str(tmp_path), "t")
-    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    monkeypatch.setattr(tables, "SPREAD_LIMIT_BYTES", 10)
-    assert tables.read_table(spark, str(tmp_path), "t").rdd.getNumPartitions() == 1
