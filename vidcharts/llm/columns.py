@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vidcharts.llm.words import PIECE_CHARS, pieces
@@ -50,3 +51,9 @@ def add_text_columns(
 def lists(values: np.ndarray | pa.Array, first: np.ndarray) -> pa.Array:
     """One list for each row: values[first[i]:first[i + 1]]."""
     return pa.ListArray.from_arrays(pa.array(first, pa.int32()), values if isinstance(values, pa.Array) else pa.array(values))
+
+
+def sample_rows(df: DataFrame, rows: int) -> DataFrame:
+    """About so many rows (all of a smaller table), picked by a hash of each whole row, the same ones on every run."""
+    share = min(1.0, rows / max(1, df.count()))
+    return df.where(F.pmod(F.xxhash64(*(F.col(f"`{c}`") for c in df.columns)), F.lit(1 << 30)) < int(share * (1 << 30)))

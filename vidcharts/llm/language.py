@@ -14,8 +14,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vidcharts.llm.columns import add_text_columns
-from vidcharts.llm.words import ALNUM, char_values, code_points, hash_words, mix, powers
+from vidcharts.llm.columns import add_text_columns, sample_rows
+from vidcharts.llm.words import ALNUM, char_values, code_points, hash_words, mix, pieces, powers
 
 UNDETERMINED = "und"
 _LETTER = re.compile(r"[^\W\d_]")
@@ -42,31 +42,30 @@ def _grams(values: np.ndarray, start: np.ndarray, length: np.ndarray, n: int) ->
     return mix(out), word
 
 
-def _frequencies(hashes: np.ndarray, language: np.ndarray, n_languages: int) -> tuple[np.ndarray, np.ndarray]:
+def _frequencies(hashes: np.ndarray, counts: np.ndarray, language: np.ndarray, n_languages: int) -> tuple[np.ndarray, np.ndarray]:
     known, at = np.unique(hashes, return_inverse=True)
-    counts = np.bincount(at * n_languages + language, minlength=len(known) * n_languages).reshape(-1, n_languages)
-    return known, np.log((counts + 0.1) / (counts.sum(0) + 0.1 * len(known) + 1)).astype(np.float32)
+    table = np.bincount(at * n_languages + language, weights=counts, minlength=len(known) * n_languages).reshape(-1, n_languages)
+    return known, np.log((table + 0.1) / (table.sum(0) + 0.1 * len(known) + 1)).astype(np.float32)
 
 
 def fit_language_model(docs: DataFrame, text: str = "text", lang: str = "lang", max_docs: int = 4000) -> LanguageModel:
-    """Learn from at most ``max_docs`` labelled rows, picked by a hash of their text.
+    """Learn from about ``max_docs`` labelled rows, picked by a hash of the whole row.
 
     Rows without a text or language teach nothing; without any such row the
     model knows no language and every text is undetermined.
     """
-    rows = docs.select(F.col(text).alias("t"), F.col(lang).alias("l")).where("t is not null and l is not null")
-    rows = rows.orderBy(F.xxhash64("t"), "t", "l").limit(max_docs).collect()
+    rows = sample_rows(docs.where(F.col(text).isNotNull() & F.col(lang).isNotNull()), max_docs).select(F.col(text).alias("t"), F.col(lang).alias("l")).collect()
     languages = sorted({r.l for r in rows})
     found: dict[int, list] = {n: [] for n in (0, *_GRAMS)}
-    for r in rows:
-        words = hash_words([r.t.lower()])
-        code = languages.index(r.l)
-        found[0].append((words.hashes, np.full(len(words.hashes), code)))
-        _, once = np.unique(words.hashes, return_index=True)
-        values = char_values(code_points([r.t.lower()])[0], ALNUM)
-        for n in _GRAMS:
-            hashes, _ = _grams(values, words.start[once], words.length[once], n)
-            found[n].append((hashes, np.full(len(hashes), code)))
+    for code, name in enumerate(languages):
+        for _, own in pieces([r.t.lower() for r in rows if r.l == name]):
+            words = hash_words(own)
+            distinct, once, counts = np.unique(words.hashes, return_index=True, return_counts=True)
+            found[0].append((distinct, counts, np.full(len(distinct), code)))
+            values = char_values(code_points(own)[0], ALNUM)
+            for n in _GRAMS:
+                distinct, counts = np.unique(_grams(values, words.start[once], words.length[once], n)[0], return_counts=True)
+                found[n].append((distinct, counts, np.full(len(distinct), code)))
     if not languages:
         return LanguageModel([], {})
     return LanguageModel(languages, {n: _frequencies(*(np.concatenate(x) for x in zip(*v)), len(languages)) for n, v in found.items()})

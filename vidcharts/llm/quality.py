@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vidcharts.llm.columns import add_text_columns
+from vidcharts.llm.columns import add_text_columns, sample_rows
 from vidcharts.llm.words import SPACED, code_points, hash_words, mix, pieces
 
 #: The score that a document at the cut gets.
@@ -89,9 +89,9 @@ def fit_preferences(features: np.ndarray, good: np.ndarray, pairs: int = 50_000,
 
 
 def fit_quality_model(labelled: DataFrame, text: str = "text", label: str = "quality", max_docs: int = 4000) -> QualityModel:
-    """Learn from at most ``max_docs`` rows whose label is 0 or 1, picked by a hash of their text (NULL as empty)."""
-    rows = labelled.select(F.coalesce(text, F.lit("")).alias("t"), F.col(label).cast("int").alias("q")).where("q in (0, 1)")
-    rows = rows.orderBy(F.xxhash64("t"), "t", "q").limit(max_docs).collect()
+    """Learn from about ``max_docs`` rows whose label is 0 or 1, picked by a hash of the whole row (NULL texts as empty)."""
+    rows = sample_rows(labelled.where(F.col(label).isin(0, 1)), max_docs)
+    rows = rows.select(F.coalesce(text, F.lit("")).alias("t"), F.col(label).cast("int").alias("q")).collect()
     features = [text_features(own) for _, own in pieces([r.t for r in rows])]
     if not features:
         features = [text_features([""])[:0]]
