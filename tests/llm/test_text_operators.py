@@ -115,8 +115,8 @@ def test_quality_separates_held_out_rows(spark, docs):
     draw = random.Random(4)
     good = [" ".join(draw.choices(WORDS, k=draw.randint(5, 200))) + "." for _ in range(150)]
     poor = [" ".join(w.upper() + "!!" for w in g.split()) for g in good]
-    rows = [(t, q) for own, q in ((good, 1), (poor, 0)) for t in own[:100]]
-    model = quality.fit_quality_model(spark.createDataFrame([*rows, ("x", None), (None, 1)], "text string, quality int"))
+    labels = [(i, int(i < 100)) for i in range(200)] + [(200, None), (201, 1), (999, 0)]
+    model = quality.fit_quality_model(docs([*good[:100], *poor[:100], "x", None]), spark.createDataFrame(labels, "doc_id long, quality int"))
     found = {r.doc_id: r for r in quality.score_quality(docs([*good[100:], *poor[100:], None, ""]), model).collect()}
     assert [found[i].predicted for i in range(100)] == [1] * 50 + [0] * 50
     assert found[100].score == found[101].score and all(0 <= r.score <= 1 for r in found.values())
@@ -125,5 +125,5 @@ def test_quality_separates_held_out_rows(spark, docs):
 
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs([])
-    assert quality.score_quality(none, quality.fit_quality_model(none.selectExpr("text", "1 AS quality"))).count() == 0
+    assert quality.score_quality(none, quality.fit_quality_model(none, none.selectExpr("doc_id", "1 AS quality"))).count() == 0
     assert licenses.scan_licenses(none).count() == 0

@@ -24,7 +24,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score; every fifth document is held out from training."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
-    model = quality.fit_quality_model(docs.join(labels.where(_fold(5) != 0), "doc_id"))
+    model = quality.fit_quality_model(docs, labels.where(_fold(5) != 0))
     scored = quality.score_quality(docs, model, keep=["doc_id"])
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", "predicted")
 

@@ -88,10 +88,10 @@ def fit_preferences(features: np.ndarray, good: np.ndarray, pairs: int = 50_000,
     return model
 
 
-def fit_quality_model(labelled: DataFrame, text: str = "text", label: str = "quality", max_docs: int = 4000) -> QualityModel:
-    """Learn from about ``max_docs`` rows whose label is 0 or 1, picked by a hash of the whole row (NULL texts as empty)."""
-    rows = sample_rows(labelled.where(F.col(label).isin(0, 1)), max_docs)
-    rows = rows.select(F.coalesce(text, F.lit("")).alias("t"), F.col(label).cast("int").alias("q")).collect()
+def fit_quality_model(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "quality", max_docs: int = 4000) -> QualityModel:
+    """Learn from about ``max_docs`` of the labels that are 0 or 1, picked by a hash of the whole row (NULL texts as empty)."""
+    picked = sample_rows(labels.where(F.col(label).isin(0, 1)).select(key, F.col(label).cast("int").alias("q")), max_docs)
+    rows = docs.select(key, F.coalesce(text, F.lit("")).alias("t")).join(F.broadcast(picked), key).collect()
     features = [text_features(own) for _, own in pieces([r.t for r in rows])]
     if not features:
         features = [text_features([""])[:0]]
