@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidcharts.llm import contamination, language, licenses, pieces, quality
+from vidcharts.llm import contamination, html, language, licenses, pieces, quality
 from vidcharts.sources.tables import read_table
 
 
@@ -59,3 +59,9 @@ def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.fit_language_model(docs.where(_fold(3) != 1))
     found = language.identify_language(docs, model, keep=["doc_id"])
     return found.select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each web page's main text and its length."""
+    found = html.extract_text(read_table(spark, data_dir, "pages"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
