@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidcharts.llm import contamination, html, language, licenses, pieces, quality
+from vidcharts.llm import contamination, html, language, licenses, pieces, quality, vectors
 from vidcharts.sources.tables import read_table
 
 
@@ -65,3 +65,9 @@ def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each web page's main text and its length."""
     found = html.extract_text(read_table(spark, data_dir, "pages"))
     return found.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near duplicates and its group; the group's smallest id is kept."""
+    found = vectors.link_vectors(read_table(spark, data_dir, "embeddings"))
+    return found.select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
