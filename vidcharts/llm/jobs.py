@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidcharts.llm import contamination, html, language, licenses, pieces, quality, vectors
+from vidcharts.llm import contamination, html, jaccard, language, licenses, pieces, quality, vectors
 from vidcharts.sources.tables import read_table
 
 
@@ -71,3 +71,8 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's number of near duplicates and its group; the group's smallest id is kept."""
     found = vectors.link_vectors(read_table(spark, data_dir, "embeddings"))
     return found.select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
+
+
+def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies: runs of three words, nine tenths of them shared."""
+    return jaccard.link_sets(read_table(spark, data_dir, "documents"), words=3, percent=90)
