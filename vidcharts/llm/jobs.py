@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidcharts.llm import contamination, html, jaccard, language, licenses, pieces, quality, vectors
+from vidcharts.llm import contamination, html, jaccard, language, licenses, lines, passages, pieces, quality, vectors
 from vidcharts.sources.tables import read_table
 
 
@@ -76,3 +76,13 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies: runs of three words, nine tenths of them shared."""
     return jaccard.link_sets(read_table(spark, data_dir, "documents"), words=3, percent=90)
+
+
+def passage_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words and more that nearly repeat an earlier document's, with both places."""
+    return passages.repeated_passages(read_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the runs of lines that an earlier document has, and how many lines went."""
+    return lines.drop_repeated_lines(read_table(spark, data_dir, "documents")).select("doc_id", "n_deleted", "text")
