@@ -57,3 +57,8 @@ def sample_rows(df: DataFrame, rows: int) -> DataFrame:
     """About so many rows (all of a smaller table), picked by a hash of each whole row, the same ones on every run."""
     share = min(1.0, rows / max(1, df.count()))
     return df.where(F.pmod(F.xxhash64(*(F.col(f"`{c}`") for c in df.columns)), F.lit(1 << 30)) < int(share * (1 << 30)))
+
+
+def if_small(keys: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """A column of keys, marked for broadcast if it has at most so many rows; else Spark joins it by shuffle."""
+    return F.broadcast(keys) if keys.count() <= rows else keys
