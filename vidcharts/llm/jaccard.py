@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vidcharts.llm.columns import add_text_columns, lists
+from vidcharts.llm.columns import add_text_columns, if_small, lists
 from vidcharts.llm.groups import across, components, in_blocks, lowest_linked, map_groups
 from vidcharts.llm.words import SPACED, hash_words, mix, shingles
 
@@ -137,9 +137,10 @@ def link_sets(docs: DataFrame, key: str = "doc_id", text: str = "text", words: i
     own = entered.where("n_shingles > 0").join(classes.select("first"), F.col("id") == F.col("first"), "left_semi").dropDuplicates(["id"]).checkpoint()
 
     rows = own.select("id", F.explode("keys").alias("key"))
-    lists_of = rows.groupBy("key").agg(F.count("*").alias("members"), F.min("id").alias("low"), F.sum(F.shiftright(F.xxhash64("id"), 20)).alias("who")).where("members > 1")
+    met = rows.join(rows.groupBy("key").agg(F.count("*").alias("members")).where("members > 1"), "key").checkpoint()
+    lists_of = met.groupBy("key", "members").agg(F.min("id").alias("low"), F.sum(F.shiftright(F.xxhash64("id"), 20)).alias("who"))
     lists_of = lists_of.groupBy("members", "low", "who").agg(F.min("key").alias("key"))  # lists of the same sets need one look
-    met = rows.join(lists_of.select("key", "members"), "key")
+    met = met.join(lists_of.select("key"), "key", "left_semi")
     met = in_blocks(met, "key", "members", "id", _BLOCK).select("id", "group", "block").join(own.select("id", "n_shingles", "map"), "id")
 
     def roughly(rows: pa.RecordBatch) -> dict:
@@ -152,7 +153,7 @@ def link_sets(docs: DataFrame, key: str = "doc_id", text: str = "text", words: i
     rough = components(map_groups(met, roughly, f"a {id_type}, b {id_type}")).checkpoint()
 
     # Whole sets of those in rough groups.
-    texts = table.join(F.broadcast(rough) if rough.count() <= 1_000_000 else rough, table["id"] == rough["node"]).select("id", "component", "text")
+    texts = table.join(if_small(rough), table["id"] == rough["node"]).select("id", "component", "text")
     whole = add_text_columns(texts, "text", "own array<bigint>", lambda t: [_as_lists(sets_of(t))], keep=["id", "component"])
     sizes = rough.groupBy("component").agg(F.count("*").alias("members"))
     met = in_blocks(whole.join(sizes, "component"), "component", "members", "id", _BLOCK).select("id", "group", "block", "own")
