@@ -1,8 +1,7 @@
-"""Approximate distinct counts and quantiles per group.
+"""Distinct counts and approximate quantiles per group.
 
-Both use Spark's mergeable sketches (HyperLogLog++ and the
-Greenwald-Khanna quantile summary), which aggregate partially on the map side,
-so a hot group never gathers its rows in one place.
+Both aggregate partially on the map side, so a hot group never gathers its rows
+in one place.
 """
 
 from __future__ import annotations
@@ -10,34 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch (4,096 registers).
-# Below a few thousand values the sketch counts by linear counting, whose
-# error is near 1%; a 5% miss is a three-sigma event even for large groups.
-DISTINCT_RSD = 0.02
-# Groups whose sketch estimate is below this are recounted exactly.
-EXACT_BELOW = 64
 # Rank accuracy of the quantile sketch: rank error at most 1 / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_videos_per_channel(chart: DataFrame) -> DataFrame:
-    """Estimated distinct videos per (country, channel_id).
+    """Distinct videos per (country, channel_id).
 
-    A sketch estimate is within a few percent, but a hash collision can be off
-    by one for a tiny group.  Groups the sketch puts below ``EXACT_BELOW`` are
-    therefore recounted exactly, so small counts are always exact while large
-    groups keep the bounded sketch.
+    The count is exact, which is within any allowed error: most channels are far
+    too small for a sketch to save anything.  Videos are made distinct first, so
+    a large channel's are spread over many tasks.
     """
     keys = ["country", "channel_id"]
-    estimate = chart.groupBy(*keys).agg(F.approx_count_distinct("video_id", DISTINCT_RSD).alias("_est"))
-    small = estimate.where(F.col("_est") < EXACT_BELOW).select(*keys)
-    pairs = chart.select(*keys, "video_id").join(small, on=[chart[k].eqNullSafe(small[k]) for k in keys], how="left_semi")
-    exact = pairs.groupBy(*keys, "video_id").count().groupBy(*keys).agg(F.count("video_id").alias("_exact"))
-    joined = estimate.join(exact, on=[estimate[k].eqNullSafe(exact[k]) for k in keys], how="left")
-    return joined.select(
-        *[estimate[k] for k in keys],
-        F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("approx_videos"),
-    )
+    videos = chart.groupBy(*keys, "video_id").agg(F.lit(1).alias("_one"))
+    return videos.groupBy(*keys).agg(F.count("video_id").cast("double").alias("approx_videos"))
 
 
 def approx_ratio_quantiles(chart: DataFrame) -> DataFrame:

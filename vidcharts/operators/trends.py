@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vidcharts.functions.records import day_of, record_ok
+from vidcharts.operators.numbering import asc, desc, number_rows
+
 
 def channel_title_history(chart: DataFrame) -> DataFrame:
     """Per (country, channel, title): first and last chart day under that title and its rows."""
@@ -63,9 +66,9 @@ def rank_movement(chart: DataFrame) -> DataFrame:
 def channel_reach_by_country(chart: DataFrame, n: int = 50) -> DataFrame:
     """Channels charting in two or more countries: top-n places per country and that country's share.
 
-    The share is NULL for a channel with no top-n place anywhere.
+    Rows without a channel are left out.  The share is NULL for a channel with no top-n place anywhere.
     """
-    per_country = chart.groupBy("channel_id", "country").agg(
+    per_country = chart.where("channel_id IS NOT NULL").groupBy("channel_id", "country").agg(
         F.count_if(F.col("ranking") <= n).cast("bigint").alias("top_places"),
         F.count(F.lit(1)).cast("bigint").alias("rows"),
     )
@@ -92,3 +95,51 @@ def category_engagement(metrics: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("videos"),
         F.percentile_approx("likes_to_views_ratio", 0.5, MEDIAN_ACCURACY).alias("median_likes_to_views"),
     )
+
+
+def channel_engagement_summary(chart: DataFrame) -> DataFrame:
+    """Per country and channel, the quartiles of its videos' likes per view, and the rank of its median in the country.
+
+    Each video counts once, with its row of greatest views and then likes.
+    """
+    rows = chart.where("channel_id IS NOT NULL AND likes IS NOT NULL AND view_count > 0")
+    best = rows.groupBy("country", "channel_id", "video_id").agg(F.max(F.struct("view_count", "likes")).alias("_best"))
+    ratio = F.col("_best.likes").cast("double") / F.col("_best.view_count").cast("double")
+    quartiles = F.percentile(ratio, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    channels = best.groupBy("country", "channel_id").agg(F.count(F.lit(1)).cast("bigint").alias("videos"), quartiles.alias("_q"))
+    named = [F.col("_q")[i].alias(n) for i, n in enumerate(["lower_quartile", "median_ratio", "upper_quartile"])]
+    rank = F.rank().over(Window.partitionBy("country").orderBy(F.desc("median_ratio"))).cast("bigint")
+    return channels.select("country", "channel_id", "videos", *named).withColumn("engagement_rank", rank)
+
+
+def upload_to_chart_delay(chart: DataFrame) -> DataFrame:
+    """Per country and category, the median and 90th percentile of days from a video's upload to its first chart day."""
+    uploaded = F.date_from_unix_date(F.floor(F.unix_micros(F.min("published_at")) / F.lit(86_400_000_000)).cast("int"))
+    videos = chart.groupBy("country", "video_id").agg(F.date_diff(F.min("trending_date"), uploaded).alias("_days")).where("_days IS NOT NULL")
+    listed = chart.where("category_id IS NOT NULL").select("country", "video_id", "category_id").distinct()
+    return listed.join(videos, ["country", "video_id"]).groupBy("country", "category_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("videos"), F.percentile("_days", 0.5).alias("median_days"), F.percentile("_days", 0.9).alias("p90_days")
+    )
+
+
+def channels_by_category_count(chart: DataFrame) -> DataFrame:
+    """Each country's channels, a row per title, numbered by how many categories they trended in, the most varied first."""
+    keys = ["country", "channel_id", "channel_title"]
+    channels = chart.groupBy(*keys, "category_id").agg(F.lit(1).alias("_one")).groupBy(*keys).agg(
+        F.count("category_id").cast("bigint").alias("distinct_category_count")
+    )
+    order = [desc("distinct_category_count"), asc("channel_id"), asc("channel_title")]
+    numbered = number_rows(channels, order, "report_position", partition_by=["country"])
+    return numbered.select("country", "report_position", "channel_id", "channel_title", "distinct_category_count")
+
+
+def daily_view_growth(raw: DataFrame) -> DataFrame:
+    """Per country, video and chart day with an earlier one, the views gained since then, from accepted records."""
+    accepted = raw.where(record_ok()).select("country", "video_id", day_of("trending_date").cast("date").alias("trending_date"), F.expr("try_cast(view_count AS bigint)").alias("views"))
+    days = accepted.where("views IS NOT NULL").groupBy("country", "video_id", "trending_date").agg(F.max("views").alias("views"))
+    before = Window.partitionBy("country", "video_id").orderBy("trending_date")
+    grown = days.select("*", F.lag("trending_date").over(before).alias("previous_date"), F.lag("views").over(before).alias("_views")).where("previous_date IS NOT NULL")
+    gained = F.col("views") - F.col("_views")
+    return grown.select(
+        "country", "video_id", "trending_date", "previous_date", "views", gained.alias("views_gained"), (gained / F.date_diff("trending_date", "previous_date")).alias("views_per_day")
+    )

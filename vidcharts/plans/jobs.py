@@ -145,7 +145,7 @@ def register_metrics_table(spark: SparkSession, data_dir: str, name: str = "tren
     path = posixpath.join(work_dir(spark, "metrics-table"), "metrics")
     text.write_metrics_tsv(_metrics(spark, data_dir), path)
     schema = T.StructType(METRICS_FILE_SCHEMA.fields + [T.StructField("country", T.StringType())])
-    options = {"sep": "\t", "header": "false", "quote": '"', "escape": '"', "multiLine": "true"}
+    options = {"sep": "\t", "lineSep": "\n", "header": "false", "quote": '"', "escape": '"', "multiLine": "true"}
     table = catalog.register_external_table(spark, name, path, schema, "csv", options, partition_by=["country"])
     return table.withColumn("trending_date", day_of("trending_date")).select(*METRICS_COLUMNS)
 
@@ -179,7 +179,7 @@ def engagement_report(spark: SparkSession, data_dir: str) -> DataFrame:
     metrics_path = posixpath.join(out, "metrics")
     text.write_metrics_tsv(_metrics(spark, data_dir), metrics_path)
     metrics_schema = T.StructType(METRICS_FILE_SCHEMA.fields + [T.StructField("country", T.StringType())])
-    metrics_options = {"sep": "\t", "header": "false", "quote": '"', "escape": '"', "multiLine": "true"}
+    metrics_options = {"sep": "\t", "lineSep": "\n", "header": "false", "quote": '"', "escape": '"', "multiLine": "true"}
     catalog.register_external_table(
         spark, "trending_metrics", metrics_path, metrics_schema, "csv", metrics_options, partition_by=["country"]
     )
@@ -454,3 +454,23 @@ def channel_reach_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median likes-to-views ratio per country, chart day and category."""
     return trends.category_engagement(_metrics(spark, data_dir))
+
+
+def channel_engagement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles of each channel's likes-to-views ratios and its rank in the country."""
+    return trends.channel_engagement_summary(chart_places(spark, data_dir))
+
+
+def upload_to_chart_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from upload to the first chart day per country and category."""
+    return trends.upload_to_chart_delay(chart_places(spark, data_dir))
+
+
+def channels_by_category_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's channels, those in the most categories first."""
+    return trends.channels_by_category_count(chart_places(spark, data_dir))
+
+
+def daily_view_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views each video gained since its previous chart day."""
+    return trends.daily_view_growth(trend_rows(spark, data_dir))

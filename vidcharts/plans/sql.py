@@ -592,7 +592,7 @@ CHANNEL_REACH_BY_COUNTRY_SQL = """
 WITH c AS (
     SELECT channel_id, country, CAST(count(*) FILTER (WHERE ranking <= 50) AS BIGINT) AS top_places,
            CAST(count(*) AS BIGINT) AS rows
-    FROM chart_places GROUP BY channel_id, country),
+    FROM chart_places WHERE channel_id IS NOT NULL GROUP BY channel_id, country),
 w AS (
     SELECT *, CAST(count(*) OVER (PARTITION BY channel_id) AS BIGINT) AS countries,
            top_places / NULLIF(sum(top_places) OVER (PARTITION BY channel_id), 0) AS share

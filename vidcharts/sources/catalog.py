@@ -19,7 +19,7 @@ def _ddl_columns(schema: T.StructType) -> str:
 
 def _options(options: Mapping[str, str]) -> str:
     def quote(v: str) -> str:
-        return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return "'" + v.replace("\\", "\\\\").replace("'", "\\'").replace("\n", "\\n") + "'"
 
     return ", ".join(f"{quote(k)} {quote(v)}" for k, v in options.items())
 
@@ -55,6 +55,7 @@ def register_external_table(
 # holding a tab, a line break or a quote is quoted with inner quotes doubled.
 TSV_OPTIONS = {
     "sep": "\t",
+    "lineSep": "\n",
     "header": "false",
     "quote": '"',
     "escape": '"',

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vidcharts.functions import records as R
 from vidcharts.schemas import RAW_TEXT_SCHEMA, SNAPSHOT_FIELDS
-from vidcharts.sinks.storage import child_names
+from vidcharts.sinks.storage import _hadoop_path, child_names
 
 
 def _by_file_folders(spark: SparkSession, root: str) -> bool:
@@ -31,9 +31,12 @@ def _reader(spark: SparkSession, root: str):
 def _with_file_name(df: DataFrame, root: str) -> DataFrame:
     if "file_name" in df.columns:
         return df
-    prefix = root.rstrip("/") + "/"
-    path = F.regexp_replace(F.col("_metadata.file_path"), r"^file:(//)?", "")
-    return df.withColumn("file_name", F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path))
+    # Both paths as the file system spells them: absolute and with spaces encoded.
+    fs, path = _hadoop_path(df.sparkSession, root)
+    prefix = fs.makeQualified(path).toUri().getRawPath().rstrip("/") + "/"
+    full = F.regexp_replace(F.col("_metadata.file_path"), r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    name = F.when(full.startswith(prefix), F.substring(full, len(prefix) + 1, 1 << 30)).otherwise(full)
+    return df.withColumn("file_name", F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))))
 
 
 def _whole_number(text: Column) -> Column:
@@ -118,8 +121,8 @@ RANKED_FIELDS = SNAPSHOT_FIELDS + ["ranking"]
 
 def read_ranked_text(spark: SparkSession, root: str) -> DataFrame:
     """Ranked TSV lines split on tab only: quotes are ordinary, spaces kept, ``\\N`` and empty are NULL."""
-    lines = _with_file_name(_reader(spark, root).text(root), root)
-    parts = F.split(F.col("value"), "\t")
+    lines = _with_file_name(_reader(spark, root).option("lineSep", "\n").text(root), root)
+    parts = F.split(F.regexp_replace("value", r"\r$", ""), "\t")
 
     def field(i: int) -> Column:
         v = F.get(parts, i)
