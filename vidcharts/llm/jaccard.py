@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from vidcharts.llm.columns import add_text_columns, if_small, lists
 from vidcharts.llm.groups import across, components, in_blocks, lowest_linked, map_groups
 from vidcharts.llm.words import SPACED, hash_words, mix, shingles
+from vidcharts.session import checkpoint_dir
 
 _BITS = 1024
 _BLOCK = 400
@@ -129,6 +130,7 @@ def link_sets(docs: DataFrame, key: str = "doc_id", text: str = "text", words: i
             lists(flat.view(np.int64), np.cumsum([0, *map(len, keys)])), lists(maps, ends * (_BITS // 64)),
         )
 
+    checkpoint_dir(docs.sparkSession)
     table = docs.select(F.col(f"`{key}`").alias("id"), F.col(f"`{text}`").alias("text")).where("id is not null")
     id_type = table.schema["id"].dataType.simpleString()
     entered = add_text_columns(table, "text", "n_shingles bigint, one bigint, two bigint, keys array<bigint>, map array<bigint>", enter, keep=["id"]).checkpoint()

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from vidcharts.llm.columns import lists
 from vidcharts.llm.groups import across, components, in_blocks, lowest_linked, map_groups
 from vidcharts.llm.words import mix, powers
+from vidcharts.session import checkpoint_dir
 
 _BLOCK = 800
 
@@ -48,6 +49,7 @@ def link_vectors(
     without a label link with nothing.  Equal vectors are hashed once.  Rows
     without a key are left out.
     """
+    checkpoint_dir(vectors.sparkSession)
     all_ids = vectors.select(F.col(f"`{key}`").alias("id")).where("id is not null")
     whole = vectors.select(F.col(f"`{key}`").alias("id"), F.col(f"`{label}`").alias("label"), F.col(f"`{vector}`").cast("array<double>").alias("vector"))
     finite = ~F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) & F.exists("vector", lambda x: x != 0)
