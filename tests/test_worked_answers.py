@@ -38,8 +38,10 @@ def test_channel_engagement_summary(chart):
     assert got["a"] == pytest.approx((2, 0.35, 0.4, 0.45, 2)) and got["b"] == pytest.approx((1, 0.9, 0.9, 0.9, 1)) and len(got) == 2
 
 
-def test_upload_to_chart_delay(chart):
-    got = {r.category_id: r[2:] for r in trends.upload_to_chart_delay(chart).collect()}
+@pytest.mark.parametrize("kind", ["timestamp", "timestamp_ntz"])
+def test_upload_to_chart_delay(chart, kind):
+    rows = chart.withColumn("published_at", chart.published_at.cast(kind))
+    got = {r.category_id: r[2:] for r in trends.upload_to_chart_delay(rows).collect()}
     assert got["1"] == pytest.approx((3, 1.0, 3.4)) and got["2"] == pytest.approx((1, 1.0, 1.0)) and len(got) == 2
 
 

@@ -114,7 +114,11 @@ def channel_engagement_summary(chart: DataFrame) -> DataFrame:
 
 def upload_to_chart_delay(chart: DataFrame) -> DataFrame:
     """Per country and category, the median and 90th percentile of days from a video's upload to its first chart day."""
-    uploaded = F.date_from_unix_date(F.floor(F.unix_micros(F.min("published_at")) / F.lit(86_400_000_000)).cast("int"))
+    first = F.min("published_at")
+    if dict(chart.dtypes)["published_at"] == "timestamp_ntz":
+        uploaded = first.cast("date")
+    else:  # the UTC date, whatever the session's time zone
+        uploaded = F.date_from_unix_date(F.floor(F.unix_micros(first) / F.lit(86_400_000_000)).cast("int"))
     videos = chart.groupBy("country", "video_id").agg(F.date_diff(F.min("trending_date"), uploaded).alias("_days")).where("_days IS NOT NULL")
     listed = chart.where("category_id IS NOT NULL").select("country", "video_id", "category_id").distinct()
     return listed.join(videos, ["country", "video_id"]).groupBy("country", "category_id").agg(
