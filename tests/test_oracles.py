@@ -67,6 +67,8 @@ PAIRS = {
     "engagement_trend": (jobs.engagement_trend, S.ENGAGEMENT_TREND_SQL),
     "rank_movement": (jobs.rank_movement, S.RANK_MOVEMENT_SQL),
     "channel_reach_by_country": (jobs.channel_reach_by_country, S.CHANNEL_REACH_BY_COUNTRY_SQL),
+    "delivered_files_to_reports": (jobs.delivered_files_to_reports, S.DELIVERED_FILES_TO_REPORTS_SQL),
+    "trending_tags_by_month": (jobs.trending_tags_by_month, S.TRENDING_TAGS_BY_MONTH_SQL),
 }
 
 
@@ -81,7 +83,7 @@ ODD = [
     "channel_daily_report", "channel_total_report", "delivery_audit", "chart_integrity_check",
     "video_trending_runs", "cross_country_videos", "daily_leaderboard", "assign_chart_rank",
     "parse_snapshot_lines", "ingest_audit", "validate_snapshot_rows", "rank_movement",
-    "channel_reach_by_country",
+    "channel_reach_by_country", "delivered_files_to_reports", "trending_tags_by_month",
 ]
 
 

@@ -8,7 +8,8 @@ from compare import normalise
 from vidcharts.operators.cleaning import stage_counters
 from vidcharts.operators.dedupe import dedupe_max_counters
 from vidcharts.operators.engagement import engagement_metrics, engagement_report
-from vidcharts.plans import country_reports, upsert
+from vidcharts.plans import country_reports, jobs, upsert
+from vidcharts.sources.delivered import read_delivery_lines
 from vidcharts.sources.tables import chart_places, trend_rows
 
 
@@ -64,3 +65,49 @@ def test_compaction_keeps_the_table_and_later_merges(spark, sf0001, tmp_path):
     assert upsert.compact(spark, table).endswith("base_id=2")
     assert normalise(upsert.snapshot_table(spark, table).collect()) == expected
     assert not upsert.merge_deliveries(raw, table)
+
+
+def _record(video, channel, category, counters):
+    link = f"https://img.vidthumbs.invalid/vi/{video}/default.jpg"
+    day = "2021-01-02T00:00:00Z"
+    return [video, f"Title {video[0]}", day, channel, channel[-1], category, day, "[None]", *counters, link, "False", "False"]
+
+
+def test_delivered_files_become_all_four_reports(spark, tmp_path):
+    # Made-up deliveries: two scrapes of the first video, a header, a description's second line.
+    a, b = "a" * 11, "b" * 11
+    one, two = "UC" + "1" * 22, "UC" + "2" * 22
+    scrapes = [
+        _record(a, one, "1", ["100", "10", "5", "2"]),
+        _record(a, one, "1", ["200", "20", "5", "2"]),
+        _record(b, two, "2", ["100", "50", "10", "1"]),
+    ]
+    places = [_record(a, one, "1", ["1"] * 4) + ["1"], _record(b, two, "2", ["1"] * 4) + ["2"], _record(b, one, "3", ["1"] * 4) + ["x"]]
+    root, out = tmp_path / "new files" / "XX", str(tmp_path / "out")
+    root.mkdir(parents=True)
+    quoted = ['"' + '","'.join(r) + '","first line\r\nsecond line"\n' for r in scrapes]
+    (root / "2021-01-02.csv").write_text('"video_id","title"\n' + "".join(quoted), newline="")
+    (root / "2021-01-02.tsv").write_text("".join("\t".join(r) + "\n" for r in places), newline="")
+
+    for _ in range(2):  # a second run replaces the first one's files
+        lines = read_delivery_lines(spark, str(tmp_path / "new files"))
+        reports = country_reports.reports_from_deliveries(lines, out)
+    columns = {
+        "engagement_report": ["ranking", "video_id", "views", "likes_to_views_ratio"],
+        "views_report": ["ranking", "video_id", "views"],
+        "channel_daily_report": ["channel_id", "distinct_category_count", "top_videos_count"],
+        "channel_total_report": ["channel_id", "distinct_category_count", "top_videos_count"],
+    }
+    got = {n: [tuple(r) for r in reports[n].orderBy("report_position").select(*c).collect()] for n, c in columns.items()}
+    assert got["engagement_report"] == [(2, b, 100, 0.5), (None, b, 100, 0.5), (1, a, 200, 0.1)]
+    assert got["views_report"] == [(1, a, 200), (2, b, 100), (None, b, 100)]
+    assert got["channel_daily_report"] == got["channel_total_report"] == [(one, 2, 1), (two, 1, 1)]
+    for name, rows in got.items():
+        assert spark.read.text(f"{out}/reports/{name}/country=XX").count() == len(rows)
+
+
+def test_a_report_goes_where_the_caller_says(spark, sf0001, tmp_path):
+    out = str(tmp_path / "channels")
+    for _ in range(2):
+        report = jobs.channel_total_report(spark, sf0001, out_dir=out)
+    assert spark.read.text(f"{out}/report").count() == report.count()

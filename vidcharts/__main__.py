@@ -34,6 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     run.add_argument("data_dir")
     run.add_argument("--out", help="folder to write the result to (replaced)")
+    run.add_argument("--job-dir", help="folder for the files that the job itself writes, such as exported reports")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     run.add_argument("--show", type=int, default=0, help="print the first N rows")
     args = parser.parse_args(argv)
@@ -47,10 +48,17 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in found:
         parser.error(f"unknown job {args.job!r}; see 'python -m vidcharts list'")
 
+    job = found[args.job]
+    options = {}
+    if args.job_dir:
+        if "out_dir" not in inspect.signature(job).parameters:
+            parser.error(f"{args.job} writes no files of its own; use --out for its result")
+        options["out_dir"] = args.job_dir
+
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"vidcharts-{args.job}").getOrCreate()
-    result = found[args.job](spark, args.data_dir)
+    result = job(spark, args.data_dir, **options)
     if args.out:
         writer = result.write.mode("overwrite")
         if args.format == "csv":

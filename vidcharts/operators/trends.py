@@ -81,6 +81,29 @@ def channel_reach_by_country(chart: DataFrame, n: int = 50) -> DataFrame:
     )
 
 
+def trending_tags_by_month(chart: DataFrame, n: int = 50) -> DataFrame:
+    """Per country, month and tag: the videos and channels that carry it, its videos in the top n, and its share of all videos.
+
+    Tags are compared in lower case, without quotes and edge spaces; ``[none]`` is no tag.
+    """
+    month = F.trunc("trending_date", "month").alias("month")
+    clean = F.transform(F.split(F.lower("tags"), r"\|"), lambda t: F.trim(F.replace(t, F.lit('"'), F.lit(""))))
+    tags = F.array_except(clean, F.array(F.lit(""), F.lit("[none]")))
+    # A video stays on the chart for days with the same tags: fold its days before its tags are dealt out.
+    videos = chart.groupBy("country", month, "video_id", "channel_id", "tags").agg(F.min("ranking").alias("best"))
+    tagged = videos.select("country", "month", "video_id", "channel_id", "best", F.explode(tags).alias("tag"))
+    per_video = tagged.groupBy("country", "month", "tag", "video_id", "channel_id").agg(F.min("best").alias("best"))
+    counts = per_video.groupBy("country", "month", "tag").agg(
+        F.count_distinct("video_id").alias("videos"),
+        F.count_distinct("channel_id").alias("channels"),
+        F.count_distinct(F.when(F.col("best") <= n, F.col("video_id"))).alias("top50_videos"),
+    )
+    charting = chart.groupBy("country", month).agg(F.count_distinct("video_id").alias("_all"))
+    return counts.join(charting, ["country", "month"]).select(
+        "country", "month", "tag", "videos", "channels", "top50_videos", F.try_divide("videos", "_all").alias("video_share")
+    )
+
+
 # Rank accuracy of the median sketch: rank error at most 1 / MEDIAN_ACCURACY.
 MEDIAN_ACCURACY = 10_000
 

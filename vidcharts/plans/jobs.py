@@ -1,7 +1,8 @@
 """Jobs over a folder of chart tables: each takes ``(spark, data_dir)``.
 
 ``data_dir`` holds ``trend_rows``, ``chart_places`` and ``source_lines`` as
-Parquet.  Jobs that store stage outputs write them into a fresh folder under
+Parquet.  Jobs that store outputs take the folder for them as ``out_dir`` and
+replace what an earlier run wrote there; without it they use a fresh folder under
 the session's shared checkpoint folder (see :func:`vidcharts.session.work_dir`).
 """
 
@@ -107,9 +108,9 @@ def keep_finite_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.keep_finite_ratios(engagement.chart_ratios(chart_places(spark, data_dir)))
 
 
-def engagement_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def engagement_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The staged metrics job: stage, metrics text files, audit; returns the stored metrics."""
-    run = run_metrics_job(spark, trend_rows(spark, data_dir), work_dir(spark, "metrics"))
+    run = run_metrics_job(spark, trend_rows(spark, data_dir), out_dir or work_dir(spark, "metrics"))
     return run.metrics
 
 
@@ -169,13 +170,13 @@ def sort_metrics_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.sort_metrics_by_key(_metrics(spark, data_dir))
 
 
-def engagement_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def engagement_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Metrics joined to the chart, best ratios first, exported as comma-separated text.
 
     The metrics are written as tab-separated files and both inputs are
     registered as tables over their files, so the report reads them by name.
     """
-    out = work_dir(spark, "engagement-report")
+    out = out_dir or work_dir(spark, "engagement-report")
     metrics_path = posixpath.join(out, "metrics")
     text.write_metrics_tsv(_metrics(spark, data_dir), metrics_path)
     metrics_schema = T.StructType(METRICS_FILE_SCHEMA.fields + [T.StructField("country", T.StringType())])
@@ -192,10 +193,10 @@ def engagement_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
-def views_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def views_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Metrics joined to the chart, most viewed first, exported as comma-separated text."""
     report = engagement.views_report(_metrics(spark, data_dir), chart_places(spark, data_dir))
-    text.export_report(report, posixpath.join(work_dir(spark, "views-report"), "report"), presorted=True)
+    text.export_report(report, posixpath.join(out_dir or work_dir(spark, "views-report"), "report"), presorted=True)
     return report
 
 
@@ -237,17 +238,17 @@ def channel_total_top_count(spark: SparkSession, data_dir: str, n: int = 50) ->
     return channels.channel_total_top_count(chart_places(spark, data_dir), n)
 
 
-def channel_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_daily_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily top-50 counts with each title's diversity, exported as comma-separated text."""
     report = channels.channel_daily_report(chart_places(spark, data_dir))
-    text.export_report(report, posixpath.join(work_dir(spark, "channel-daily"), "report"), presorted=True)
+    text.export_report(report, posixpath.join(out_dir or work_dir(spark, "channel-daily"), "report"), presorted=True)
     return report
 
 
-def channel_total_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_total_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """All-day top-50 counts with each title's diversity, exported as comma-separated text."""
     report = channels.channel_total_report(chart_places(spark, data_dir))
-    text.export_report(report, posixpath.join(work_dir(spark, "channel-total"), "report"), presorted=True)
+    text.export_report(report, posixpath.join(out_dir or work_dir(spark, "channel-total"), "report"), presorted=True)
     return report
 
 
@@ -263,9 +264,11 @@ TOTAL_REPORT_SCHEMA = T.StructType(
 )
 
 
-def export_channel_total_report(spark: SparkSession, data_dir: str, sep: str = ",") -> DataFrame:
+def export_channel_total_report(
+    spark: SparkSession, data_dir: str, sep: str = ",", out_dir: str | None = None
+) -> DataFrame:
     """The channel total report exported to a folder and read back with the same separator."""
-    path = posixpath.join(work_dir(spark, "channel-export"), "report")
+    path = posixpath.join(out_dir or work_dir(spark, "channel-export"), "report")
     report = channels.channel_total_report(chart_places(spark, data_dir))
     text.export_report(report.select(*TOTAL_REPORT_SCHEMA.fieldNames()), path, sep=sep, presorted=True)
     return text.read_report(spark, path, TOTAL_REPORT_SCHEMA, sep=sep)
@@ -417,15 +420,27 @@ def register_sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbering.number_rows(report, order, "report_position")
 
 
-def reports_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def reports_by_country(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Metrics and all four reports per country, exported; returns rows written per report and country."""
-    out = work_dir(spark, "country-reports")
+    out = out_dir or work_dir(spark, "country-reports")
     return country_reports.reports_by_country(spark, trend_rows(spark, data_dir), chart_places(spark, data_dir), out)
 
 
+def delivered_files_to_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Metrics and all four reports per country from the lines of delivered files; returns the engagement report."""
+    out = out_dir or work_dir(spark, "delivery-reports")
+    report = country_reports.reports_from_deliveries(source_lines(spark, data_dir), out)["engagement_report"]
+    return report.select("country", "report_position", *[c for c in engagement.REPORT_COLUMNS if c != "country"])
+
+
 # --- trends -------------------------------------------------------------------
 
 
+def trending_tags_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many charting videos and channels carry each tag, by country and month."""
+    return trends.trending_tags_by_month(chart_places(spark, data_dir))
+
+
 def channel_title_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last chart day of each channel title."""
     return trends.channel_title_history(chart_places(spark, data_dir))

@@ -599,3 +599,38 @@ w AS (
     FROM c)
 SELECT channel_id, country, countries, rows, top_places, share FROM w WHERE countries >= 2
 """
+
+DELIVERED_FILES_TO_REPORTS_SQL = f"""
+WITH snapshots AS ({PARSE_SNAPSHOT_LINES_SQL}), chart AS ({READ_RANKED_TYPED_SQL}),
+staged AS (
+    SELECT substr(file_name, 1, 2) AS country, trending_date, video_id, view_count AS views, likes, dislikes,
+           comment_count AS comments, category_id AS category
+    FROM snapshots),
+{WINNERS_CTE}, {METRICS_CTE},
+joined AS (
+    SELECT c.ranking, c.title, m.*
+    FROM metrics m JOIN chart c
+      ON m.country = substr(c.file_name, 1, 2) AND m.video_id = c.video_id AND m.trending_date = c.trending_date)
+SELECT country,
+       CAST(row_number() OVER (PARTITION BY country ORDER BY {_R_DESC},
+           {_asc('ranking, title, video_id, trending_date, views, likes, dislikes, comments, category')}) AS BIGINT)
+       AS report_position,
+       ranking, title, video_id, trending_date, likes_to_views_ratio, dislikes_to_views_ratio,
+       comments_to_views_ratio, likes_to_dislikes_ratio, views, likes, dislikes, comments, category
+FROM joined
+"""
+
+TRENDING_TAGS_BY_MONTH_SQL = """
+WITH places AS (
+    SELECT country, CAST(date_trunc('month', trending_date) AS DATE) AS month, video_id, channel_id, ranking, tags
+    FROM chart_places),
+tagged AS (
+    SELECT * EXCLUDE (part), trim(replace(lower(part), '"', '')) AS tag
+    FROM (SELECT * EXCLUDE (tags), unnest(string_split(tags, '|')) AS part FROM places)),
+charting AS (SELECT country, month, count(DISTINCT video_id) AS n FROM places GROUP BY ALL)
+SELECT country, month, tag, count(DISTINCT video_id) AS videos, count(DISTINCT channel_id) AS channels,
+       count(DISTINCT video_id) FILTER (WHERE ranking <= 50) AS top50_videos, count(DISTINCT video_id) / any_value(n) AS video_share
+FROM tagged JOIN charting USING (country, month)
+WHERE tag NOT IN ('', '[none]')
+GROUP BY country, month, tag
+"""

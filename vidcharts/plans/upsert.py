@@ -9,8 +9,9 @@ new deliveries' winners instead of rewriting the table, and its result does
 not depend on the order in which files arrive.
 
 A ledger of merged file names makes a rerun a no-op: files already in the
-ledger are skipped.  The merge folder is written before its ledger entry, so
-a merge stopped in between is simply repeated, which changes nothing.
+ledger are skipped.  A merge first writes the list of its files, then their
+winners, then its ledger entry, so one that stops in between is simply repeated,
+which changes nothing.
 
 As merges pile up, :func:`compact` folds them into a base (see
 :mod:`vidcharts.sinks.merge_store`); nothing is deleted.
@@ -22,7 +23,6 @@ import posixpath
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vidcharts.functions.records import THUMBNAIL_HOST
 from vidcharts.operators.cleaning import stage_counters
@@ -41,15 +41,15 @@ def merge_deliveries(raw: DataFrame, table_dir: str, host: str = THUMBNAIL_HOST)
     spark = raw.sparkSession
     merged = _ledger(spark, table_dir)
     pending = raw if merged is None else raw.join(merged.distinct(), on="source_file", how="left_anti")
-    # The names of the pending files are a short list (one per delivery file).
-    files = sorted(r.source_file for r in pending.select("source_file").distinct().collect())
-    if not files:
+    merge = f"merge_id={uuid.uuid4().hex}"
+    names_path = posixpath.join(table_dir, "pending", merge)
+    pending.where("source_file IS NOT NULL").select("source_file").distinct().write.parquet(names_path)
+    files = spark.read.schema("source_file string").parquet(names_path)
+    if files.isEmpty():
         return False
-    merge_id = uuid.uuid4().hex
-    winners = dedupe_max_counters(stage_counters(pending.where(F.col("source_file").isin(files)), host))
-    winners.write.mode("overwrite").parquet(posixpath.join(table_dir, "merges", f"merge_id={merge_id}"))
-    ledger = spark.createDataFrame([(f,) for f in files], "source_file string")
-    ledger.write.mode("overwrite").parquet(posixpath.join(table_dir, "ledger", f"merge_id={merge_id}"))
+    winners = dedupe_max_counters(stage_counters(raw.join(files, on="source_file", how="left_semi"), host))
+    winners.write.parquet(posixpath.join(table_dir, "merges", merge))
+    files.write.parquet(posixpath.join(table_dir, "ledger", merge))
     return True
 
 

@@ -119,10 +119,9 @@ def read_snapshots_csv(spark: SparkSession, root: str, infer: bool = False) -> D
 RANKED_FIELDS = SNAPSHOT_FIELDS + ["ranking"]
 
 
-def read_ranked_text(spark: SparkSession, root: str) -> DataFrame:
+def ranked_fields(lines: DataFrame) -> DataFrame:
     """Ranked TSV lines split on tab only: quotes are ordinary, spaces kept, ``\\N`` and empty are NULL."""
-    lines = _with_file_name(_reader(spark, root).option("lineSep", "\n").text(root), root)
-    parts = F.split(F.regexp_replace("value", r"\r$", ""), "\t")
+    parts = F.split("line", "\t")
 
     def field(i: int) -> Column:
         v = F.get(parts, i)
@@ -131,18 +130,24 @@ def read_ranked_text(spark: SparkSession, root: str) -> DataFrame:
     return lines.select("file_name", *[field(i).alias(n) for i, n in enumerate(RANKED_FIELDS)])
 
 
-def read_ranked_typed(spark: SparkSession, root: str) -> DataFrame:
-    """Ranked TSV exports under the declared 16-column schema.
+def parse_ranked_lines(lines: DataFrame) -> DataFrame:
+    """Lines ``(file_name, line)`` of ranked TSV exports under the declared 16-column schema.
 
     Counters and ranking that are not whole numbers become NULL; flags are
     read in any case; the chart day is the date of the first ten characters.
     """
-    text = read_ranked_text(spark, root)
+    text = ranked_fields(lines)
     ranking = F.when(F.col("ranking").rlike(r"\A-?[0-9]+\z"), F.col("ranking").try_cast("int"))
     typed = type_snapshot_text(text.withColumn("description", F.lit(None).cast("string")))
     return typed.drop("description").withColumn("ranking", ranking)
 
 
+def read_ranked_typed(spark: SparkSession, root: str) -> DataFrame:
+    """Ranked TSV exports under ``root``, typed by :func:`parse_ranked_lines`."""
+    lines = _with_file_name(_reader(spark, root).option("lineSep", "\n").text(root), root)
+    return parse_ranked_lines(lines.select("file_name", F.regexp_replace("value", r"\r$", "").alias("line")))
+
+
 def read_ranked_inferred(spark: SparkSession, root: str, raw_columns: list[str] | None = None) -> DataFrame:
     """Ranked TSV exports with types inferred by the reader, named like the raw table with ranking last.
 

@@ -106,6 +106,22 @@ def line_counts(lines: DataFrame, host: str = THUMBNAIL_HOST) -> DataFrame:
     )
 
 
+def staged_counters(parsed: DataFrame) -> DataFrame:
+    """Parsed snapshot lines as the metrics job's input; the country is the start of the file name."""
+    return parsed.select(
+        F.substring("file_name", 1, 2).alias("country"),
+        "trending_date",
+        "video_id",
+        F.col("view_count").alias("views"),
+        "likes",
+        "dislikes",
+        F.col("comment_count").alias("comments"),
+        F.col("category_id").alias("category"),
+        F.col("file_name").alias("source_file"),
+        "line_no",
+    )
+
+
 def csv_lines(source_lines: DataFrame) -> DataFrame:
     """The lines of ``.csv`` files in a lines table."""
     return source_lines.where(F.col("file_name").endswith(".csv")).select("file_name", "line_no", "line")
