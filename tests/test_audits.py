@@ -67,3 +67,22 @@ def test_rank_movement_and_category_share(chart):
     assert (second.ranking, second.previous_day, second.previous_ranking, second.change) == (60, D1, 1, -59)
     share = {(r.country, r.trending_date, r.category_id): r.share for r in trends.category_daily_share(chart).collect()}
     assert share[("XX", D1, "10")] == 0.25 and share[("XX", D1, None)] == 0.25 and share[("XX", D1, "20")] == 0.5
+
+
+def test_ingest_audit_counts_rows_and_keys(spark):
+    staged = spark.createDataFrame(
+        [
+            ("XX", D1, "v1", 10, 2, 1, 1, "10", True),
+            ("XX", D1, "v1", 20, 3, 0, 1, "10", True),  # the winner of its key has no dislikes
+            ("XX", D2, "v1", 10, 2, 1, 1, "10", True),
+            ("XX", D2, "v2", 10, 2, 1, None, "10", True),  # comments unknown
+            ("XX", D2, "v3", 10, 2, 1, 1, "10", False),
+            ("XX", None, "v4", None, 2, 1, 1, "10", False),
+            ("YY", D1, "v1", 10, 2, 1, 1, "10", False),
+        ],
+        "country string, trending_date date, video_id string, views long, likes long, dislikes long, comments long, "
+        "category string, accepted boolean",
+    )
+    got = sorted(tuple(r) for r in audits.ingest_audit(staged).collect())
+    # country, rows read, rows accepted, keys, keys with an undefined ratio
+    assert got == [("XX", 6, 4, 3, 2), ("YY", 1, 0, 0, 0)]

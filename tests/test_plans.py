@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from vidcharts.operators import audits, channels, dedupe, engagement
-from vidcharts.operators.cleaning import stage_counters
+from vidcharts.operators.cleaning import stage_all_counters, stage_counters
 from vidcharts.sources.tables import chart_places, trend_rows
 
 
@@ -57,3 +57,13 @@ def test_top_n_per_day_is_limited_before_the_shuffle(spark, sf001):
 
     plan = plan_of(daily_top_videos(stage_counters(trend_rows(spark, sf001)), 10))
     assert "WindowGroupLimit" in plan
+
+
+def test_ingest_audit_reads_the_raw_table_once(spark, sf001):
+    plan = plan_of(audits.ingest_audit(stage_all_counters(trend_rows(spark, sf001))))
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
+def test_policy_comparison_counts_and_folds_scrapes_after_one_shuffle(spark, sf001):
+    plan = plan_of(dedupe.dedupe_policy_diff(stage_counters(trend_rows(spark, sf001))))
+    assert plan.count("Exchange hashpartitioning") == 2 and "partial_max" in plan  # the other one is of partial winners

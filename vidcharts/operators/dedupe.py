@@ -76,14 +76,19 @@ def dedupe(staged: DataFrame, policy: str = "max", key: Sequence[str] = SNAPSHOT
 
 
 def dedupe_policy_diff(staged: DataFrame, key: Sequence[str] = SNAPSHOT_KEY) -> DataFrame:
-    """Keys where the three policies disagree, with each policy's views and likes."""
+    """Keys where the three policies disagree, with each policy's views and likes.
+
+    Keys with a single scrape cannot differ, so they skip the arrival-order fold.
+    """
     key = list(key)
     summary = staged.groupBy(*key).agg(
         F.count(F.lit(1)).alias("rows"),
         F.max(_winner_struct(COUNTERS)).alias("_max"),
         F.max(_winner_struct(ARRIVAL + COUNTERS)).alias("_last"),
-    )
-    sequential = _sequential_winners(staged, key)
+    ).where("rows > 1")
+    scrapes = F.count("*").over(Window.partitionBy(*key))
+    repeated = staged.withColumn("_scrapes", scrapes).where("_scrapes > 1").drop("_scrapes")
+    sequential = _sequential_winners(repeated, key)
     seq = F.struct(*[sequential[c] for c in COUNTERS])
     joined = summary.join(sequential.select(*key, seq.alias("_seq")), on=key, how="inner")
 

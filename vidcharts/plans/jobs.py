@@ -121,8 +121,7 @@ def engagement_metrics_last_seen(spark: SparkSession, data_dir: str) -> DataFram
 
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country: rows read, accepted, keys and keys with an undefined ratio."""
-    raw = trend_rows(spark, data_dir)
-    return audits.ingest_audit(raw, cleaning.stage_counters(raw))
+    return audits.ingest_audit(cleaning.stage_all_counters(trend_rows(spark, data_dir)))
 
 
 def resume_engagement_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
