@@ -118,25 +118,25 @@ def link_sets(docs: DataFrame, key: str = "doc_id", text: str = "text", words: i
         hashes, first = shingles(hash_words(texts, SPACED), words)
         return [np.unique(hashes[a:b]) for a, b in zip(first[:-1], first[1:])]
 
-    def enter(texts: list[str]):
+    def measure(texts: list[str]):
         sets = sets_of(texts)
-        keys = [set_keys(own, percent) for own in sets]
-        flat = np.concatenate(keys) if keys else np.zeros(0, np.uint64)
         one, two = (np.array([np.sum(own ** np.uint64(k), dtype=np.uint64) for own in sets], np.uint64).view(np.int64) for k in (1, 2))
+        return np.array([len(own) for own in sets], np.int64), one, two
+
+    def enter(texts: list[str]):
+        sets = sets_of(texts)
         maps = np.concatenate([parity_map(own) for own in sets]).view(np.int64)
-        ends = np.arange(len(sets) + 1)
-        return (
-            np.array([len(own) for own in sets], np.int64), one, two,
-            lists(flat.view(np.int64), np.cumsum([0, *map(len, keys)])), lists(maps, ends * (_BITS // 64)),
-        )
+        return np.array([len(own) for own in sets], np.int64), _as_lists([set_keys(own, percent) for own in sets]), lists(maps, np.arange(len(sets) + 1) * (_BITS // 64))
 
     checkpoint_dir(docs.sparkSession)
     table = docs.select(F.col(f"`{key}`").alias("id"), F.col(f"`{text}`").alias("text")).where("id is not null")
     id_type = table.schema["id"].dataType.simpleString()
-    entered = add_text_columns(table, "text", "n_shingles bigint, one bigint, two bigint, keys array<bigint>, map array<bigint>", enter, keep=["id"]).checkpoint()
     twins = ["n_shingles", "one", "two"]
-    classes = entered.groupBy(*twins).agg(F.min("id").alias("first"))
-    own = entered.where("n_shingles > 0").join(classes.select("first"), F.col("id") == F.col("first"), "left_semi").dropDuplicates(["id"]).checkpoint()
+    measured = add_text_columns(table, "text", "n_shingles bigint, one bigint, two bigint", measure, keep=["id"]).checkpoint()
+    classes = measured.groupBy(*twins).agg(F.min("id").alias("first"))
+    # Keys take far more room than texts take time to read again, so they are made once the copies are known.
+    entered = add_text_columns(table, "text", "n_shingles bigint, keys array<bigint>, map array<bigint>", enter, keep=["id"]).where("n_shingles > 0")
+    own = entered.join(classes.select("first"), F.col("id") == F.col("first"), "left_semi").dropDuplicates(["id"]).checkpoint()
 
     rows = own.select("id", F.explode("keys").alias("key"))
     met = rows.join(rows.groupBy("key").agg(F.count("*").alias("members")).where("members > 1"), "key").checkpoint()
@@ -176,7 +176,7 @@ def link_sets(docs: DataFrame, key: str = "doc_id", text: str = "text", words: i
 
     links = components(map_groups(met, exactly, f"a {id_type}, b {id_type}"))
     classes = classes.join(links, classes["first"] == links["node"], "left").select(*twins, F.coalesce("component", "first").alias("component_id"))
-    out = entered.select("id", *twins).join(classes, twins)
+    out = measured.join(classes, twins)
     alone = F.when(F.col("n_shingles") == 0, F.col("id")).otherwise(F.col("component_id"))
     return out.select(F.col("id").alias(key), "n_shingles", alone.alias("component_id"))
 
