@@ -40,7 +40,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that an earlier document has; documents left without text go."""
+    """Delete lines that came before, in the document or an earlier one; documents left without text go."""
     left = drop_repeated_lines(_packed(docs)).where("n_deleted = 0 or trim(text) <> ''")
     new = {"text": F.col("text"), "n_chars": F.char_length("text").cast("bigint")}
     return left.select(*(new[c].alias(c) if c in new else F.col(f"document.`{c}`") for c in docs.columns))

@@ -84,5 +84,5 @@ def passage_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the runs of lines that an earlier document has, and how many lines went."""
+    """Each document's text without the lines that came before, in it or in an earlier document, and how many lines went."""
     return lines.drop_repeated_lines(read_table(spark, data_dir, "documents")).select("doc_id", "n_deleted", "text")

@@ -1,4 +1,4 @@
-"""Delete runs of lines that an earlier document has already.
+"""Delete lines that an earlier document has already, alone or only in runs of several.
 
 Each document is a sequence of line hashes.  Winnowing picks the smallest hash of
 every window of lines as a fingerprint, so that two documents with a run as long
@@ -40,13 +40,14 @@ def line_windows(text: str, window: int) -> tuple[np.ndarray, ...]:
     return each.min(1), mix((each * powers(window)).sum(1, dtype=np.uint64)), at[: len(each)], at[window - 1 :]
 
 
-def repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = 2) -> DataFrame:
+def repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = 1) -> DataFrame:
     """The lines of each document that repeat: ``id``, and lists ``first`` and ``last`` of stretches of lines.
 
     A line repeats if it lies in a run of at least ``window`` lines that stands
-    in a document with a smaller key, or further up in the same one.  Documents
-    without repeated lines are not listed.  Rows that share a key count as one
-    document; rows without a key are left out.
+    in a document with a smaller key, or further up in the same one; by default
+    every single line is such a run.  Documents without repeated lines are not
+    listed.  Rows that share a key count as one document; rows without a key are
+    left out.
     """
 
     def windows(texts: list[str]):
@@ -70,8 +71,8 @@ def repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", wind
     return later.groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("runs")).select("id", "runs.first", "runs.last")
 
 
-def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = 2) -> DataFrame:
-    """The documents with their repeated runs of lines deleted, and ``n_deleted``, how many lines that were.
+def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = 1) -> DataFrame:
+    """The documents with their repeated lines deleted (see `repeated_runs`), and ``n_deleted``, how many lines that were.
 
     All rows and the other columns stay; NULL texts stay NULL and a text that
     loses all its lines is empty.
