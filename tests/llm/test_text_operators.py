@@ -91,6 +91,23 @@ def test_the_widest_detection_wins(docs, text, labels):
     assert all(0 <= a < b <= len(text) for a, b in zip(row.rule_from, row.rule_to))
 
 
+def spellings(pattern):
+    """Every text that a name's pattern stands for, with one space for white space."""
+    group = re.search(r"\(\?:([^()]*)\)(\??)", pattern)
+    if not group:
+        return [pattern.replace(r"\s+", " ").replace("\\", "").replace("[cs]", "c")]
+    options = group[1].split("|") + [""] * bool(group[2])
+    return [s for o in options for s in spellings(pattern[: group.start()] + o + pattern[group.end() :])]
+
+
+def test_each_alias_alone_triggers_its_rule(docs):
+    table = [line.split(" | ") for line in licenses.SIGNATURES.strip().splitlines()]
+    named = [(s.replace("@", version), label.strip()) for label, _, _, name in table for version in (" v", "v") for s in spellings(name.strip())]
+    named += [("\u201cMIT License\u201d", "mit"), ("GNU\u00a0GPL", "gpl")]
+    found = {r.doc_id: r.rule_labels for r in licenses.scan_licenses(docs([n for n, _ in named]), keep=["doc_id"]).collect()}
+    assert [(n, found[i]) for i, (n, _) in enumerate(named)] == [(n, [label]) for n, label in named]
+
+
 def test_there_are_hundreds_of_rules():
     assert len(licenses.rules()) > 200
 

@@ -2,7 +2,7 @@
 
 The rules are regular expressions built from the table below: for each licence
 its name and aliases, and for each name the ways that notices put it.  A rule
-runs only on texts that hold its keyword.  Where detections overlap, one that
+runs only on texts that hold one of its keywords, of which each alias has one.  Where detections overlap, one that
 lies inside another is dropped, and of two on the same span the earlier rule's
 stays.
 """
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from vidcharts.llm.columns import add_text_columns, lists
-from vidcharts.llm.words import Words, hash_words
+from vidcharts.llm.words import LETTERS, Words, hash_words
 
 #: Phrases whose words name a licence wherever they stand in a row.
 PHRASES = {
@@ -31,24 +31,24 @@ PHRASES = {
 _VERSION = r"(?:,?\s*\(?(?:version|v\.?|ver\.?)?\s*{})(?![\d])(?!\.\d)"
 #: label | keyword | SPDX identifier | name and aliases as regular expressions; "@3" stands for "version 3" in any form.
 SIGNATURES = r"""
-gpl-1.0 | general | GPL-1.0(?:-only|-or-later|\+)? | GNU\s+(?:GPL|General\s+Public\s+License)@1(?:\.0)?
-gpl-2.0 | general | GPL-2.0(?:-only|-or-later|\+)? | GNU\s+(?:GPL|General\s+Public\s+License)@2(?:\.0)?
-gpl-3.0 | general | GPL-3.0(?:-only|-or-later|\+)? | GNU\s+(?:GPL|General\s+Public\s+License)@3(?:\.0)?
-lgpl-2.0 | lesser library | LGPL-2.0(?:-only|-or-later|\+)? | GNU\s+(?:LGPL|Library\s+General\s+Public\s+License)@2(?:\.0)?
-lgpl-2.1 | lesser | LGPL-2.1(?:-only|-or-later|\+)? | GNU\s+(?:LGPL|Lesser\s+General\s+Public\s+License)@2\.1
-lgpl-3.0 | lesser | LGPL-3.0(?:-only|-or-later|\+)? | GNU\s+(?:LGPL|Lesser\s+General\s+Public\s+License)@3(?:\.0)?
+gpl-1.0 | general gpl | GPL-1.0(?:-only|-or-later|\+)? | GNU\s+(?:GPL|General\s+Public\s+License)@1(?:\.0)?
+gpl-2.0 | general gpl | GPL-2.0(?:-only|-or-later|\+)? | GNU\s+(?:GPL|General\s+Public\s+License)@2(?:\.0)?
+gpl-3.0 | general gpl | GPL-3.0(?:-only|-or-later|\+)? | GNU\s+(?:GPL|General\s+Public\s+License)@3(?:\.0)?
+lgpl-2.0 | library lgpl | LGPL-2.0(?:-only|-or-later|\+)? | GNU\s+(?:LGPL|Library\s+General\s+Public\s+License)@2(?:\.0)?
+lgpl-2.1 | lesser lgpl | LGPL-2.1(?:-only|-or-later|\+)? | GNU\s+(?:LGPL|Lesser\s+General\s+Public\s+License)@2\.1
+lgpl-3.0 | lesser lgpl | LGPL-3.0(?:-only|-or-later|\+)? | GNU\s+(?:LGPL|Lesser\s+General\s+Public\s+License)@3(?:\.0)?
 lgpl | lesser library lgpl | LGPL | GNU\s+(?:LGPL|(?:Lesser|Library)\s+General\s+Public\s+License)
 agpl-3.0 | affero agpl | AGPL-3.0(?:-only|-or-later|\+)? | GNU\s+(?:AGPL|Affero\s+General\s+Public\s+License)@3(?:\.0)?
 agpl | affero agpl | AGPL | GNU\s+(?:AGPL|Affero\s+General\s+Public\s+License)
-gfdl | documentation gfdl | GFDL(?:-1\.[123])?(?:-only|-or-later)? | GNU\s+(?:FDL|Free\s+Documentation\s+License)
+gfdl | documentation fdl | GFDL(?:-1\.[123])?(?:-only|-or-later)? | GNU\s+(?:FDL|Free\s+Documentation\s+License)
 gpl | general gpl | GPL | GNU\s+(?:GPL|General\s+Public\s+License)
 apache-1.1 | apache | Apache-1\.1 | Apache\s+(?:Software\s+)?License@1\.1
 apache-2.0 | apache | Apache-2\.0 | Apache\s+(?:Software\s+)?License@2(?:\.0)?
 apache | apache | Apache | Apache\s+(?:Software\s+)?License
-mit | mit | MIT | (?:MIT|Expat)\s+License
+mit | mit expat | MIT | (?:MIT|Expat)\s+License
 mit-0 | mit | MIT-0 | MIT\s+No\s+Attribution(?:\s+License)?
 x11 | x11 | X11 | X11\s+License
-bsd-2-clause | bsd | BSD-2-Clause | (?:BSD\s+2-Clause|2-Clause\s+BSD|Simplified\s+BSD|FreeBSD)\s+License
+bsd-2-clause | bsd freebsd | BSD-2-Clause | (?:BSD\s+2-Clause|2-Clause\s+BSD|Simplified\s+BSD|FreeBSD)\s+License
 bsd-3-clause | bsd | BSD-3-Clause | (?:BSD\s+3-Clause|3-Clause\s+BSD|New\s+BSD|Modified\s+BSD)\s+License
 bsd-4-clause | bsd | BSD-4-Clause | (?:BSD\s+4-Clause|4-Clause\s+BSD|Original\s+BSD)\s+License
 0bsd | 0bsd bsd | 0BSD | (?:Zero-Clause|0-Clause)\s+BSD(?:\s+License)?
@@ -78,7 +78,7 @@ bsl-1.1 | business busl | BUSL-1\.1 | Business\s+Source\s+License
 sspl-1.0 | sspl server | SSPL-1\.0 | Server\s+Side\s+Public\s+License
 elastic-2.0 | elastic | Elastic-2\.0 | Elastic\s+License@2(?:\.0)?
 odbl-1.0 | odbl database | ODbL-1\.0 | (?:ODC\s+)?Open\s+Database\s+License
-odc-by | odc | ODC-By-1\.0 | (?:ODC|Open\s+Data\s+Commons)\s+Attribution\s+License
+odc-by | odc commons | ODC-By-1\.0 | (?:ODC|Open\s+Data\s+Commons)\s+Attribution\s+License
 cc0-1.0 | cc0 zero | CC0-1\.0 | (?:CC0|Creative\s+Commons\s+Zero)
 public-domain | domain | (?:PDDL-1\.0) | (?:dedicated\s+to|in|into)\s+the\s+public\s+domain
 open-government | government ogl | OGL-UK-[123]\.0 | Open\s+Government\s+Licence
@@ -150,11 +150,12 @@ def phrase_places(words: Words, phrases: list[str]) -> tuple[np.ndarray, np.ndar
 
 @cache
 def _keywords() -> dict[int, list[int]]:
-    """The rules that each keyword's hash lets run."""
+    """The rules that each keyword's hash lets run; a version may follow without a space, as in GPLv2."""
     gates: dict[int, list[int]] = {}
     for i, rule in enumerate(rules()):
         for word in rule.keywords:
-            gates.setdefault(int(hash_words([word]).hashes[0]), []).append(i)
+            for version in ("", "v", "ver", "version"):
+                gates.setdefault(int(hash_words([word.strip("0123456789") + version], LETTERS).hashes[0]), []).append(i)
     return gates
 
 
@@ -188,10 +189,11 @@ def scan_licenses(docs: DataFrame, text: str = "text", keep=None) -> DataFrame:
         owner = text_of[at]
         first = np.searchsorted(owner, np.arange(n + 1))
         gates = _keywords()
-        hits = np.flatnonzero(np.isin(words.hashes, np.array(list(gates), np.uint64)))
+        plain = hash_words([t.encode("ascii", "replace").decode() for t in texts], LETTERS)  # quotes and wide spaces end a word
+        hits, text_of = np.flatnonzero(np.isin(plain.hashes, np.array(list(gates), np.uint64))), plain.text_of()
         found: list[list] = [[] for _ in range(n)]
         for i in np.unique(text_of[hits]):
-            own = {int(h) for h in words.hashes[hits[np.searchsorted(text_of[hits], i) : np.searchsorted(text_of[hits], i, "right")]]}
+            own = {int(h) for h in plain.hashes[hits[np.searchsorted(text_of[hits], i) : np.searchsorted(text_of[hits], i, "right")]]}
             found[i] = detect(texts[i], sorted({r for h in own for r in gates[h]}))
         sure = np.where(np.diff(first) > 0, 0.7, 0.0)
         sure = np.maximum(sure, [max((s for *_, s in x), default=0.0) for x in found])

@@ -35,6 +35,8 @@ def _table(is_word) -> np.ndarray:
 
 #: Words of ASCII letters, digits and anything that isn't ASCII.
 ALNUM = _table(lambda i: chr(i).isalnum())
+#: Words of ASCII letters and anything that isn't ASCII.
+LETTERS = _table(lambda i: chr(i).isalpha())
 #: Words between ASCII white space.
 SPACED = _table(lambda i: i != 32 and not 9 <= i <= 13)
 
