@@ -128,6 +128,12 @@ def test_language_of_known_and_unseen_words(spark, docs):
     assert {r.lang_pred for r in language.identify_language(docs(texts), nothing).collect()} == {"und"}
 
 
+def test_a_rare_language_is_learned_from_a_large_table(spark):
+    rows = [(f"{' '.join(WORDS)} {i}", "en") for i in range(3000)] + [(f"{' '.join(LANGUAGES['xx'])} {i}", "xx") for i in range(3)]
+    model = language.fit_language_model(spark.createDataFrame(rows, "text string, lang string"), max_docs=20)
+    assert model.languages == ["en", "xx"]
+
+
 def test_quality_separates_held_out_rows(spark, docs):
     draw = random.Random(4)
     good = [" ".join(draw.choices(WORDS, k=draw.randint(5, 200))) + "." for _ in range(150)]

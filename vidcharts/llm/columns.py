@@ -53,10 +53,21 @@ def lists(values: np.ndarray | pa.Array, first: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(first, pa.int32()), values if isinstance(values, pa.Array) else pa.array(values))
 
 
+def _row_hash(df: DataFrame):
+    return F.pmod(F.xxhash64(*(F.col(f"`{c}`") for c in df.columns)), F.lit(1 << 30))
+
+
 def sample_rows(df: DataFrame, rows: int) -> DataFrame:
     """About so many rows (all of a smaller table), picked by a hash of each whole row, the same ones on every run."""
     share = min(1.0, rows / max(1, df.count()))
-    return df.where(F.pmod(F.xxhash64(*(F.col(f"`{c}`") for c in df.columns)), F.lit(1 << 30)) < int(share * (1 << 30)))
+    return df.where(_row_hash(df) < int(share * (1 << 30)))
+
+
+def sample_each(df: DataFrame, by: str, rows: int) -> DataFrame:
+    """About so many rows of each value of a column (all of a rarer one), picked as in `sample_rows`; NULL has none."""
+    shares = df.groupBy(F.col(f"`{by}`").alias("__value")).agg((F.lit(rows) / F.count("*")).alias("__share"))
+    picked = df.join(F.broadcast(shares), F.col(f"`{by}`") == F.col("__value"))
+    return picked.where(_row_hash(df) < F.col("__share") * (1 << 30)).drop("__value", "__share")
 
 
 def if_small(keys: DataFrame, rows: int = 1_000_000) -> DataFrame:

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vidcharts.llm.columns import add_text_columns, sample_rows
+from vidcharts.llm.columns import add_text_columns, sample_each
 from vidcharts.llm.words import ALNUM, char_values, code_points, hash_words, mix, pieces, powers
 
 UNDETERMINED = "und"
@@ -49,12 +49,13 @@ def _frequencies(hashes: np.ndarray, counts: np.ndarray, language: np.ndarray, n
 
 
 def fit_language_model(docs: DataFrame, text: str = "text", lang: str = "lang", max_docs: int = 4000) -> LanguageModel:
-    """Learn from about ``max_docs`` labelled rows, picked by a hash of the whole row.
+    """Learn from about ``max_docs`` rows of each labelled language, picked by a hash of the whole row.
 
+    A language with fewer rows is learned from all of them, however large the table.
     Rows without a text or language teach nothing; without any such row the
     model knows no language and every text is undetermined.
     """
-    rows = sample_rows(docs.where(F.col(text).isNotNull() & F.col(lang).isNotNull()), max_docs).select(F.col(text).alias("t"), F.col(lang).alias("l")).collect()
+    rows = sample_each(docs.where(F.col(text).isNotNull() & F.col(lang).isNotNull()), lang, max_docs).select(F.col(text).alias("t"), F.col(lang).alias("l")).collect()
     languages = sorted({r.l for r in rows})
     found: dict[int, list] = {n: [] for n in (0, *_GRAMS)}
     for code, name in enumerate(languages):
