@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidcharts.llm import contamination, html, jaccard, language, licenses, lines, passages, pieces, quality, vectors
+from vidcharts.llm import contamination, html, jaccard, language, licenses, lines, passages, pieces, quality, rules, vectors
 from vidcharts.sources.tables import read_table
 
 
@@ -86,3 +86,11 @@ def passage_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that came before, in it or in an earlier document, and how many lines went."""
     return lines.drop_repeated_lines(read_table(spark, data_dir, "documents")).select("doc_id", "n_deleted", "text")
+
+
+def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's measurements, and whether the quality rules keep it."""
+    ledger = rules.rule_ledger(read_table(spark, data_dir, "documents"), keep=["doc_id"])
+    return ledger.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", (~rules.passes(rules.BASE)).alias("base_failed"), rules.passes(rules.WEB_TEXT).alias("kept"), "failed"
+    )

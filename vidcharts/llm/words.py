@@ -26,10 +26,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def _table(is_word) -> np.ndarray:
-    """Value of each code point below 128 in a word's hash, A-Z as a-z; 0 between words."""
+def _table(is_word, cased: bool = False) -> np.ndarray:
+    """Value of each code point below 128 in a word's hash, A-Z as a-z unless cased; 0 between words."""
     values = mix(np.arange(1, 129, dtype=np.uint64))
-    values[65:91] = values[97:123]
+    if not cased:
+        values[65:91] = values[97:123]
     return np.where([is_word(i) for i in range(128)], values, np.uint64(0))
 
 
@@ -39,6 +40,8 @@ ALNUM = _table(lambda i: chr(i).isalnum())
 LETTERS = _table(lambda i: chr(i).isalpha())
 #: Words between ASCII white space.
 SPACED = _table(lambda i: i != 32 and not 9 <= i <= 13)
+#: The same, with capitals told apart.
+SPACED_CASED = _table(lambda i: i != 32 and not 9 <= i <= 13, cased=True)
 
 
 @dataclass
