@@ -9,6 +9,7 @@ from vidcharts.operators.cleaning import stage_counters
 from vidcharts.operators.dedupe import dedupe_max_counters
 from vidcharts.operators.engagement import engagement_metrics, engagement_report
 from vidcharts.plans import country_reports, jobs, upsert
+from vidcharts.schemas import SNAPSHOT_FIELDS
 from vidcharts.sources.delivered import read_delivery_lines
 from vidcharts.sources.tables import chart_places, trend_rows
 
@@ -40,15 +41,41 @@ def test_country_reports_number_within_each_country(spark, sf0001):
     assert normalise(per_country.drop("report_position").collect()) == normalise(overall.collect())
 
 
-def test_reporting_job_writes_every_report_for_every_country(spark, sf0001, tmp_path):
-    raw, chart = trend_rows(spark, sf0001), chart_places(spark, sf0001)
-    summary = country_reports.reports_by_country(spark, raw, chart, str(tmp_path / "out")).collect()
-    countries = {r.country for r in raw.select("country").distinct().collect()}
-    reports = {"engagement_report", "views_report", "channel_daily_report", "channel_total_report"}
-    assert {r.report for r in summary} == reports
-    for name in ("channel_daily_report", "channel_total_report"):
-        assert {r.country for r in summary if r.report == name} <= countries
-    assert all(r.rows > 0 for r in summary)
+def _stage_times(out):
+    return {p: p.stat().st_mtime_ns for p in (out / "metrics_job").glob("*/_SUCCESS")}
+
+
+def test_reporting_job_over_new_data_writes_what_a_fresh_run_would(spark, tmp_path):
+    # Made-up scrapes and places.  On the second day one channel's video is scraped again and another joins.
+    a, b = "a" * 11, "b" * 11
+    one, two = "UC" + "1" * 22, "UC" + "2" * 22
+    names = [*SNAPSHOT_FIELDS, "description", "country", "source_file", "line_no"]
+    first = [
+        [*_record(a, one, "1", ["100", "10", "5", "2"]), None, "XX", "XX/1.csv", 2],
+        [*_record(b, two, "2", ["50", "5", "1", "1"]), None, "YY", "YY/1.csv", 2],
+    ]
+    second = [*first, [*_record(a, one, "1", ["400", "20", "5", "2"]), None, "XX", "XX/2.csv", 2], [*_record(b, two, "2", ["90", "9", "3", "3"]), None, "XX", "XX/2.csv", 3]]
+    types = ", ".join(f"{n} {'long' if n == 'line_no' else 'string'}" for n in names)
+
+    def run(scrapes):
+        raw = spark.createDataFrame([tuple(r) for r in scrapes], types)
+        places = raw.select("country", "video_id", "title", "channel_id", "channel_title", "category_id", F.lit("2021-01-02").cast("date").alias("trending_date"))
+        places = places.distinct().withColumn("ranking", F.when(F.col("video_id") == a, 1).otherwise(60))
+        summary = country_reports.reports_by_country(spark, raw, places, str(tmp_path / "out")).collect()
+        views = {r.country: spark.read.csv(r.path).count() for r in summary if r.report == "views_report"}
+        return {(r.report, r.country): r.rows for r in summary}, views
+
+    engagement, views = "engagement_report", "views_report"
+    daily, total = "channel_daily_report", "channel_total_report"
+    counts, files = run(first)
+    assert counts == {(engagement, "XX"): 1, (engagement, "YY"): 1, (views, "XX"): 1, (views, "YY"): 1, (daily, "XX"): 1, (total, "XX"): 1}
+    written = _stage_times(tmp_path / "out")
+    counts, files = run(second)
+    assert counts == {(engagement, "XX"): 2, (engagement, "YY"): 1, (views, "XX"): 2, (views, "YY"): 1, (daily, "XX"): 1, (total, "XX"): 1}
+    assert files == {"XX": 2, "YY": 1}
+    rewritten = _stage_times(tmp_path / "out")
+    assert set(written) == set(rewritten) and all(rewritten[p] > t for p, t in written.items())
+    assert run(second) == (counts, files) and _stage_times(tmp_path / "out") == rewritten
 
 
 def test_compaction_keeps_the_table_and_later_merges(spark, sf0001, tmp_path):
