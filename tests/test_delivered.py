@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from vidcharts.plans.ingest import ingest_snapshot_files
-from vidcharts.sources.delivered import read_ranked_typed, read_snapshots_csv
+from vidcharts.sources.delivered import read_ranked_inferred, read_ranked_typed, read_snapshots_csv
 
 HEADER = (
     "video_id,title,publishedAt,channelId,channelTitle,categoryId,trending_date,tags,view_count,likes,"
@@ -129,6 +129,43 @@ def test_command_line_lists_and_runs_jobs(spark, sf0001, capsys):
     assert int(capsys.readouterr().out.strip().splitlines()[-1]) > 0
 
 
+def _in_small_blocks(spark, read):
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        return read()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+
+
+def test_a_split_csv_file_gives_the_same_records(spark, tmp_path):
+    import random
+
+    # Made-up files whose values hold line breaks, quotes and a text longer than several blocks.
+    draw = random.Random(4)
+    bits = ["a", ",", '"', "\n", "\r\n", "\n\n", "é", " ", '",\n"', HEADER]
+    for name, end in (("XX/2024-01-02.csv", "\r\n"), ("YY/2024-01-02.csv", "\n")):
+        texts = ["".join(draw.choices(bits, k=draw.randint(0, 30))) for _ in range(300)]
+        texts[100] = 'line "one"\n' * 3000
+        records = [rec(title=t[:20], desc=t, quote_views=draw.random() < 0.5) for t in texts]
+        write(str(tmp_path), name, HEADER + end + "".join(r + end + draw.choice(["", "", end]) for r in records))
+    whole = read_snapshots_csv(spark, str(tmp_path))
+    split = lambda: read_snapshots_csv(spark, str(tmp_path), split_files=True)
+    same = lambda rows: sorted(str(r) for r in rows)
+    assert len(whole.collect()) == 600
+    assert same(_in_small_blocks(spark, lambda: split().collect())) == same(whole.collect())
+    assert same(split().collect()) == same(whole.collect())
+
+
+def test_inferred_reader_keeps_a_title_with_a_carriage_return(spark, tmp_path):
+    # Made-up chart lines; one file ends its lines with CR and LF.
+    line = ["abcdefghijk", "one\rtwo", "2024-01-01T10:00:00Z", "UC" + "z" * 22, "Chan", "10", "2024-01-02T00:00:00Z", "a|b", "10", "2", "1", "0", THUMB, "False", "True"]
+    write(str(tmp_path), "XX/2024-01-02.tsv", "".join("\t".join([*line, str(i)]) + "\n" for i in (1, 2)))
+    write(str(tmp_path), "YY/2024-01-02.tsv", "\t".join([*line, "3"]) + "\r\n")
+    rows = read_ranked_inferred(spark, str(tmp_path)).collect()
+    assert sorted((r.title, r.ranking, r.view_count) for r in rows) == [("one\rtwo", i, 10) for i in (1, 2, 3)]
+
+
 def test_splittable_line_reader_numbers_lines_across_blocks(spark, tmp_path):
     from vidcharts.sources.delivered import read_delivery_lines
 

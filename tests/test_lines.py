@@ -68,3 +68,11 @@ def test_line_with_a_nul_character_still_parses(spark):
     lines = spark.createDataFrame([("f.csv", 1, line)], "file_name string, line_no bigint, line string")
     row = parse_snapshot_lines(lines).first()
     assert row.title == "a\u0000b" and row.channel_title == "Chan"
+
+
+def test_the_pattern_judges_a_line_once_and_takes_all_fields_at_once(spark):
+    lines = spark.createDataFrame([("f.csv", 1, record(), True)], "file_name string, line_no bigint, line string, accepted boolean")
+    uses = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count('",".*')
+    assert uses(parse_snapshot_lines(lines.drop("accepted"))) - uses(parse_snapshot_lines(lines)) == 1
+    assert uses(parse_snapshot_lines(lines)) == 1 + 15  # the latter only for lines that hold a NUL
+    assert parse_snapshot_lines(lines).count() == 1

@@ -100,3 +100,12 @@ def test_presorted_export_keeps_report_order_across_files(spark, tmp_path):
     lines = [line for p in files for line in p.read_text().splitlines()]
     assert [int(line.split(",")[0]) for line in lines] == list(range(1, 5001))
     assert [int(line.split(",")[1]) for line in lines] == sorted(range(5000), reverse=True)
+
+
+def test_a_table_can_lie_in_a_folder_with_an_apostrophe(spark, tmp_path):
+    from vidcharts.sources.catalog import register_external_table
+
+    path = str(tmp_path / "o'b")
+    spark.range(3).write.parquet(path)
+    assert register_external_table(spark, "apostrophe", path, None, "parquet").count() == 3
+    spark.sql("DROP TABLE apostrophe")

@@ -88,7 +88,7 @@ def ingest_snapshot_lines(lines: DataFrame, out_dir: str, host: str = R.THUMBNAI
     mark_lines(lines, host).write.mode("overwrite").parquet(marked_path)
     marked = spark.read.parquet(marked_path)
     accepted_path = posixpath.join(out_dir, "accepted")
-    parse_snapshot_lines(marked.where("accepted").drop("accepted"), host).write.mode("overwrite").parquet(accepted_path)
+    parse_snapshot_lines(marked, host).write.mode("overwrite").parquet(accepted_path)
     rejected_path = posixpath.join(out_dir, "quarantine")
     marked.where(~F.col("accepted")).select("file_name", "line_no", "line").write.mode("overwrite").parquet(
         rejected_path

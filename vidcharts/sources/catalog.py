@@ -17,11 +17,12 @@ def _ddl_columns(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
-def _options(options: Mapping[str, str]) -> str:
-    def quote(v: str) -> str:
-        return "'" + v.replace("\\", "\\\\").replace("'", "\\'").replace("\n", "\\n") + "'"
+def _quote(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("\n", "\\n") + "'"
+
 
-    return ", ".join(f"{quote(k)} {quote(v)}" for k, v in options.items())
+def _options(options: Mapping[str, str]) -> str:
+    return ", ".join(f"{_quote(k)} {_quote(v)}" for k, v in options.items())
 
 
 def register_external_table(
@@ -44,7 +45,7 @@ def register_external_table(
         ddl += f" OPTIONS ({_options(options)})"
     if partition_by:
         ddl += f" PARTITIONED BY ({', '.join(partition_by)})"
-    ddl += f" LOCATION '{path}'"
+    ddl += f" LOCATION {_quote(path)}"
     spark.sql(ddl)
     if partition_by:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")

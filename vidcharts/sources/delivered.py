@@ -43,31 +43,70 @@ def _whole_number(text: Column) -> Column:
     return F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast("bigint"))
 
 
-def read_raw_snapshot_csv(spark: SparkSession, root: str) -> DataFrame:
+_CSV_OPTIONS = {
+    "multiLine": "true",
+    "quote": '"',
+    "escape": '"',
+    "mode": "PERMISSIVE",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "emptyValue": "",
+    "nullValue": "\u0000",  # so that only an unquoted empty field is NULL
+}
+
+
+def read_raw_snapshot_csv(spark: SparkSession, root: str, split_files: bool = False) -> DataFrame:
     """Snapshot CSV files as text records: header skipped, quotes decoded, multi-line fields joined.
 
-    A file is parsed as a whole (multi-line records cannot be split), so
-    parallelism comes from the number of delivery files.
+    By default a file is parsed as a whole, so parallelism comes from the number
+    of delivery files.  ``split_files=True`` reads a large file in many tasks, at
+    the price of shuffling its lines; both ways give the same records of files that
+    double the quotes inside their values.
     """
-    df = (
-        _reader(spark, root)
-        .schema(RAW_TEXT_SCHEMA)
-        .options(
-            header="true",
-            multiLine="true",
-            quote='"',
-            escape='"',
-            mode="PERMISSIVE",
-            ignoreLeadingWhiteSpace="false",
-            ignoreTrailingWhiteSpace="false",
-            nullValue=None,
-            emptyValue="",
-        )
-        .csv(root)
-    )
+    if split_files:
+        records = csv_records(_block_lines(spark, root)).where("record > 1")  # the first one is the header
+        parsed = records.select("file_name", F.from_csv("text", ", ".join(f"{name} string" for name in RAW_TEXT_SCHEMA.names), _CSV_OPTIONS).alias("fields"))
+        return parsed.select("fields.*", "file_name")
+    df = _reader(spark, root).schema(RAW_TEXT_SCHEMA).options(header="true", **_CSV_OPTIONS).csv(root)
     return _with_file_name(df, root)
 
 
+def _block_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The files' lines as ``_text``, each with its file block and a ``_tag`` that rises within it."""
+    scan = _with_file_name(_reader(spark, root).option("lineSep", "\n").text(root), root)
+    return scan.select("file_name", F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_tag"), F.col("value").alias("_text"))
+
+
+def csv_records(lines: DataFrame) -> DataFrame:
+    """Join the lines of split CSV files into records: ``file_name``, ``record`` from 1 and ``text``.
+
+    A line starts a record if an even number of quotes stands before it in its
+    file.  Quotes are counted within each block first; a table with a row for each
+    block then tells whether a block starts inside a value, and how many records
+    came before it.  Blank lines between records are passed over.  In a file whose
+    first line ends with ``\\r\\n``, line ends within values become ``\\n``, as in
+    Spark's own reader.
+    """
+    inside, along = Window.partitionBy("file_name", "_block").orderBy("_tag"), Window.partitionBy("file_name").orderBy("_block")
+    before = lambda column, window: F.coalesce(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    quotes = F.length("_text") - F.length(F.replace("_text", F.lit('"'), F.lit("")))
+    quoted = lines.withColumn("_quotes", quotes).withColumn("_odd", before("_quotes", inside) % 2)
+    blank = F.col("_text").isin("", "\r")
+
+    ends_with_cr = F.min_by(F.col("_text").endswith("\r"), "_tag").alias("_cr")
+    blocks = quoted.groupBy("file_name", "_block").agg(ends_with_cr, F.sum("_quotes").alias("_sum"), *(F.count_if((F.col("_odd") == k) & ~blank).alias(f"_starts{k}") for k in (0, 1)))
+    blocks = blocks.withColumn("_within", before("_sum", along) % 2).withColumn("_starts", F.when(F.col("_within") == 0, F.col("_starts0")).otherwise(F.col("_starts1")))
+    blocks = blocks.select("file_name", "_block", "_within", before("_starts", along).alias("_earlier"), F.first("_cr").over(along).alias("_cr"))
+
+    outside = F.col("_odd") == F.col("_within")
+    numbered = quoted.join(blocks, ["file_name", "_block"]).where(~(outside & blank))
+    numbered = numbered.withColumn("record", F.col("_earlier") + F.sum(outside.cast("int")).over(inside))
+    parts = F.array_sort(F.collect_list(F.struct("_block", "_tag", "_text")))
+    joined = numbered.groupBy("file_name", "record", "_cr").agg(F.array_join(F.transform(parts, lambda part: part["_text"]), "\n").alias("text"))
+    text = F.when(F.col("_cr"), F.replace("text", F.lit("\r\n"), F.lit("\n"))).otherwise(F.col("text"))
+    return joined.select("file_name", "record", F.regexp_replace(text, r"\r\z", "").alias("text"))
+
+
 def type_snapshot_text(df: DataFrame) -> DataFrame:
     """Typed snapshot fields from delivered text (lenient: negatives kept, any-case flags)."""
     extra = [c for c in ("ranking",) if c in df.columns]
@@ -93,15 +132,17 @@ def type_snapshot_text(df: DataFrame) -> DataFrame:
     )
 
 
-def read_snapshots_csv(spark: SparkSession, root: str, infer: bool = False) -> DataFrame:
+def read_snapshots_csv(spark: SparkSession, root: str, infer: bool = False, split_files: bool = False) -> DataFrame:
     """Delivered snapshot CSV files as typed rows plus ``file_name``.
 
+    ``split_files=True`` spreads each large file over many tasks.
+
     With ``infer=True`` the reader infers column types first (an extra pass
     over every file) and the result is then renamed and cast to the same
     typed schema, so both routes return the same columns.
     """
     if not infer:
-        return type_snapshot_text(read_raw_snapshot_csv(spark, root))
+        return type_snapshot_text(read_raw_snapshot_csv(spark, root, split_files))
     inferred = (
         _reader(spark, root)
         .options(header="true", multiLine="true", quote='"', escape='"', inferSchema="true",
@@ -155,9 +196,15 @@ def read_ranked_inferred(spark: SparkSession, root: str, raw_columns: list[str]
     """
     names = list(raw_columns or (SNAPSHOT_FIELDS + ["description"]))
     names[-1] = "ranking"
-    df = _reader(spark, root).options(sep="\t", header="false", inferSchema="true", quote="", nullValue="\\N").csv(root)
+    df = _reader(spark, root).options(sep="\t", lineSep="\n", header="false", inferSchema="true", quote="", nullValue="\\N").csv(root)
     data_cols = [c for c in df.columns if c != "file_name"][: len(names)]
     renamed = df.select(*[F.col(c).alias(n) for c, n in zip(data_cols, names)], *(["file_name"] if "file_name" in df.columns else []))
+    if dict(renamed.dtypes).get("ranking") == "string":
+        # Lines end at \n alone, as a title may hold a \r; the one before a line's end belongs to no value.
+        place = F.regexp_replace("ranking", r"\r\z", "")
+        renamed = renamed.withColumn("ranking", F.when(place != "", place))
+        if renamed.where("ranking is not null and try_cast(ranking as int) is null").isEmpty():
+            renamed = renamed.withColumn("ranking", F.col("ranking").cast("int"))
     return _with_file_name(renamed, root)
 
 
@@ -181,13 +228,7 @@ def read_delivery_lines(spark: SparkSession, root: str, whole_files: bool = Fals
     """
     if whole_files:
         return _read_whole_file_lines(spark, root)
-    scan = _with_file_name(_reader(spark, root).option("lineSep", "\n").text(root), root)
-    lines = scan.select(
-        "file_name",
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_tag"),
-        F.col("value").alias("_text"),
-    )
+    lines = _block_lines(spark, root)
     blocks = lines.groupBy("file_name", "_block").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_tag").alias("_first")
     )

@@ -86,11 +86,15 @@ def mark_lines(lines: DataFrame, host: str = THUMBNAIL_HOST) -> DataFrame:
 
 
 def parse_snapshot_lines(lines: DataFrame, host: str = THUMBNAIL_HOST) -> DataFrame:
-    """Accepted lines as typed rows; doubled quotes inside fields stay doubled."""
-    pattern = snapshot_line_pattern(host)
-    accepted = mark_lines(lines, host).where("accepted")
-    fields = _captures(F.col("line"), pattern)
-    return accepted.select("file_name", "line_no", *_typed(fields))
+    """Accepted lines as typed rows; doubled quotes inside fields stay doubled.
+
+    Lines that :func:`mark_lines` has judged already, by the same ``host``, are not judged again.
+    """
+    marked = lines if "accepted" in lines.columns else mark_lines(lines, host)
+    fields = _captures(F.col("line"), snapshot_line_pattern(host))
+    # One array for all fields: else each field would match the pattern anew.
+    parsed = marked.where("accepted").select("file_name", "line_no", F.explode(F.array(fields)).alias("fields"))
+    return parsed.select("file_name", "line_no", *_typed(F.col("fields")))
 
 
 def rejected_lines(lines: DataFrame, host: str = THUMBNAIL_HOST) -> DataFrame:
