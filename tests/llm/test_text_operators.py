@@ -120,7 +120,7 @@ def test_language_of_known_and_unseen_words(spark, docs):
     rows = [(" ".join(draw.choices(own, k=30)), lang) for lang, own in LANGUAGES.items() for _ in range(30)]
     labelled = spark.createDataFrame([*rows, (None, "en"), ("lost", None)], "text string, lang string")
     model = language.fit_language_model(labelled)
-    texts = [None, "", "12 !", "the SHIP", "pihsq", "shipping islands", "qnwadq nwadqq", " ".join(WORDS) * 500]
+    texts = [None, "", "12 ! \u00bd \u00b2 _", "the SHIP", "pihsq", "shipping islands", "qnwadq nwadqq", " ".join(WORDS) * 500]
     found = {r.doc_id: r for r in language.identify_language(docs(texts), model).collect()}
     assert [found[i].lang_pred for i in range(len(texts))] == ["und", "und", "und", "en", "xx", "en", "xx", "en"]
     assert found[0].score == 0 and all(0.5 <= found[i].score <= 1 for i in range(3, 8))
@@ -134,6 +134,12 @@ def test_a_rare_language_is_learned_from_a_large_table(spark):
     assert model.languages == ["en", "xx"]
 
 
+def test_many_languages_share_a_bounded_model(spark):
+    rows = [(f"w{i % 50}x{k} w{i % 50}y", f"l{i % 50:02}") for i in range(200) for k in range(3)]
+    model = language.fit_language_model(spark.createDataFrame(rows, "text string, lang string"), max_counts=600)
+    assert len(model.languages) == 50 and sum(len(known) for known, _ in model.tables.values()) <= 600
+
+
 def test_quality_separates_held_out_rows(spark, docs):
     draw = random.Random(4)
     good = [" ".join(draw.choices(WORDS, k=draw.randint(5, 200))) + "." for _ in range(150)]

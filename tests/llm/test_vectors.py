@@ -49,3 +49,10 @@ def test_links_equal_brute_force(spark, monkeypatch):
     found = {r.vec_id: (r.n_links, r.component_id) for r in vectors.link_vectors(table).collect()}
     assert found == brute_force(rows)
     assert vectors.link_vectors(table.limit(0)).count() == 0
+
+
+def test_vectors_of_another_length_take_no_links_away(spark):
+    # Projections this wide put all vectors into the same cells.
+    rows = [(1, [1.0] * 64, 0), (2, [1.0] * 63 + [1.1], 0), (3, [1.0] * 3, 0), (4, [1.0, 1.0, 1.01], 0)]
+    found = vectors.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), width=1e12).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {1: (1, 1), 2: (1, 1), 3: (1, 3), 4: (1, 3)}

@@ -66,7 +66,7 @@ def sample_rows(df: DataFrame, rows: int) -> DataFrame:
 def sample_each(df: DataFrame, by: str, rows: int) -> DataFrame:
     """About so many rows of each value of a column (all of a rarer one), picked as in `sample_rows`; NULL has none."""
     shares = df.groupBy(F.col(f"`{by}`").alias("__value")).agg((F.lit(rows) / F.count("*")).alias("__share"))
-    picked = df.join(F.broadcast(shares), F.col(f"`{by}`") == F.col("__value"))
+    picked = df.join(if_small(shares), F.col(f"`{by}`") == F.col("__value"))
     return picked.where(_row_hash(df) < F.col("__share") * (1 << 30)).drop("__value", "__share")
 
 

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vidcharts.llm.columns import if_small
 from vidcharts.session import checkpoint_dir
 
 
@@ -26,6 +27,19 @@ def in_blocks(members: DataFrame, key: str, count: str, id: str, size: int) -> D
     return dealt.select("*", group.alias("group"), F.when(own == other, -1).otherwise(own).alias("block")).drop("__own", "__other", count)
 
 
+def join_dealt(rows: DataFrame, found: DataFrame, key: list[str], count: str, id: str, size: int) -> DataFrame:
+    """Join each row with what was found for its ``key``, where a key may have any share of the rows.
+
+    ``found`` has one row for each key and ``count``, its number of rows.  Keys
+    with more than ``size`` rows, of which there are few, are dealt out by ``id``.
+    """
+    blocks = F.greatest(F.ceil(F.col(count) / F.lit(size)), F.lit(1).cast("bigint"))
+    hot = if_small(found.where(F.col(count) > size).select(*key, blocks.alias("__blocks")))
+    dealt = rows.join(hot, key, "left").withColumn("__block", F.pmod(F.xxhash64(id), F.coalesce("__blocks", F.lit(1)))).drop("__blocks")
+    each = found.withColumn("__block", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1))).drop(count)
+    return dealt.join(each, [*key, "__block"]).drop("__block")
+
+
 def map_groups(df: DataFrame, compute: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
     """Run ``compute`` on each whole ``group`` of rows and join the columns that it returns.
 

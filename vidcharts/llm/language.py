@@ -7,18 +7,19 @@ known: five characters, then four, and so on down to single ones.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidcharts.llm.columns import add_text_columns, sample_each
 from vidcharts.llm.words import ALNUM, char_values, code_points, hash_words, mix, pieces, powers
+from vidcharts.session import checkpoint_dir
 
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _GRAMS = (5, 4, 3, 2, 1)
 #: A text of more words than this is no surer of its language than one of so many.
 _EVIDENCE = 10
@@ -42,34 +43,53 @@ def _grams(values: np.ndarray, start: np.ndarray, length: np.ndarray, n: int) ->
     return mix(out), word
 
 
+def _count(texts: list[str]) -> list[tuple[int, np.ndarray, np.ndarray]]:
+    """For words (0) and each n-gram length the hashes and counts; a document counts an n-gram once for each word that has it."""
+    lowered = [t.lower() for t in texts]
+    words = hash_words(lowered)
+    found = [(0, *np.unique(words.hashes, return_counts=True))]
+    _, once = np.unique(words.hashes ^ mix(words.text_of().astype(np.uint64)), return_index=True)
+    values = char_values(code_points(lowered)[0], ALNUM)
+    return found + [(n, *np.unique(_grams(values, words.start[once], words.length[once], n)[0], return_counts=True)) for n in _GRAMS]
+
+
 def _frequencies(hashes: np.ndarray, counts: np.ndarray, language: np.ndarray, n_languages: int) -> tuple[np.ndarray, np.ndarray]:
     known, at = np.unique(hashes, return_inverse=True)
     table = np.bincount(at * n_languages + language, weights=counts, minlength=len(known) * n_languages).reshape(-1, n_languages)
     return known, np.log((table + 0.1) / (table.sum(0) + 0.1 * len(known) + 1)).astype(np.float32)
 
 
-def fit_language_model(docs: DataFrame, text: str = "text", lang: str = "lang", max_docs: int = 4000) -> LanguageModel:
+def fit_language_model(docs: DataFrame, text: str = "text", lang: str = "lang", max_docs: int = 4000, max_counts: int = 3_000_000) -> LanguageModel:
     """Learn from about ``max_docs`` rows of each labelled language, picked by a hash of the whole row.
 
     A language with fewer rows is learned from all of them, however large the table.
+    Words and n-grams are counted in Spark.  The model holds ``max_counts`` of the
+    counts at most: each language has the same share, its most frequent ones.
     Rows without a text or language teach nothing; without any such row the
     model knows no language and every text is undetermined.
     """
-    rows = sample_each(docs.where(F.col(text).isNotNull() & F.col(lang).isNotNull()), lang, max_docs).select(F.col(text).alias("t"), F.col(lang).alias("l")).collect()
-    languages = sorted({r.l for r in rows})
-    found: dict[int, list] = {n: [] for n in (0, *_GRAMS)}
-    for code, name in enumerate(languages):
-        for _, own in pieces([r.t.lower() for r in rows if r.l == name]):
-            words = hash_words(own)
-            distinct, once, counts = np.unique(words.hashes, return_index=True, return_counts=True)
-            found[0].append((distinct, counts, np.full(len(distinct), code)))
-            values = char_values(code_points(own)[0], ALNUM)
-            for n in _GRAMS:
-                distinct, counts = np.unique(_grams(values, words.start[once], words.length[once], n)[0], return_counts=True)
-                found[n].append((distinct, counts, np.full(len(distinct), code)))
+    rows = sample_each(docs.where(F.col(text).isNotNull() & F.col(lang).isNotNull()), lang, max_docs).select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang"))
+
+    def count(batches):
+        for batch in batches:
+            texts, names = batch.column("text").to_pylist(), np.array(batch.column("lang").to_pylist(), object)
+            for name in set(names):
+                for _, own in pieces([texts[i] for i in np.flatnonzero(names == name)]):
+                    for n, hashes, counts in _count(own):
+                        yield pa.RecordBatch.from_pydict({"lang": pa.array([name] * len(hashes), pa.string()), "n": pa.array(np.full(len(hashes), n, np.int32)), "hash": hashes.view(np.int64), "count": counts})
+
+    counted = rows.mapInArrow(count, "lang string, n int, hash bigint, count bigint").groupBy("lang", "n", "hash").agg(F.sum("count").alias("count"))
+    checkpoint_dir(docs.sparkSession)
+    counted = counted.checkpoint()
+    languages = sorted(r.lang for r in counted.select("lang").distinct().collect())
     if not languages:
         return LanguageModel([], {})
-    return LanguageModel(languages, {n: _frequencies(*(np.concatenate(x) for x in zip(*v)), len(languages)) for n, v in found.items()})
+    most = max(1, max_counts // (len(languages) * (1 + len(_GRAMS))))
+    first = Window.partitionBy("lang", "n").orderBy(F.col("count").desc(), "hash")
+    kept = counted.withColumn("place", F.row_number().over(first)).where(F.col("place") <= most).select("lang", "n", "hash", "count").toArrow()
+    code = pc.index_in(kept["lang"], pa.array(languages)).to_numpy()
+    n, hashes, counts = (kept[c].to_numpy() for c in ("n", "hash", "count"))
+    return LanguageModel(languages, {k: _frequencies(hashes[n == k].view(np.uint64), counts[n == k], code[n == k], len(languages)) for k in (0, *_GRAMS)})
 
 
 def _look_up(table: tuple[np.ndarray, np.ndarray], hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -115,7 +135,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text",
 
     def compute(texts: list[str]):
         model = shared.value
-        lettered = np.array([bool(_LETTER.search(t)) for t in texts]) & bool(model.languages)
+        lettered = np.array([any(map(str.isalpha, t)) for t in texts]) & bool(model.languages)
         if not lettered.any():
             return np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         means, n_words = score_words(model, texts)

@@ -21,12 +21,12 @@ _BLOCK = 800
 
 
 def _buckets(unit: np.ndarray, tables: int, projections: int, width: float, seed: int) -> np.ndarray:
-    """One hash for each vector and table."""
+    """One hash for each vector and table; vectors of different lengths share none."""
     draw = np.random.default_rng([seed, unit.shape[1]])
     directions = draw.standard_normal((unit.shape[1], tables * projections))
     cells = np.floor((unit @ directions + draw.uniform(0, width, tables * projections)) / width).astype(np.int64).astype(np.uint64)
     sums = (cells.reshape(len(unit), tables, projections) * powers(projections)).sum(2, dtype=np.uint64)
-    return mix(sums + np.arange(tables, dtype=np.uint64) * np.uint64(0x5851F42D4C957F2D))
+    return mix(mix(sums + np.uint64(unit.shape[1])) + np.arange(tables, dtype=np.uint64) * np.uint64(0x5851F42D4C957F2D))
 
 
 def link_vectors(
@@ -75,9 +75,6 @@ def link_vectors(
 
     def compare(rows: pa.RecordBatch) -> dict:
         ids, copies, block = (rows.column(c).to_numpy() for c in ("id", "copies", "block"))
-        sizes = np.array([len(v) for v in rows.column("vector")])
-        if (sizes != sizes[0]).any():
-            return {}
         unit = _unit(rows.column("vector").flatten().to_numpy().reshape(len(ids), -1))
         linked = (unit @ unit.T >= cosine) & across(block)
         np.fill_diagonal(linked, False)
