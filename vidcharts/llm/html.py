@@ -11,9 +11,10 @@ even if a neighbour carries the same article.
 from __future__ import annotations
 
 import html
+import math
 import re
-from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from hashlib import blake2b
 
 import pyarrow as pa
@@ -32,18 +33,28 @@ _ARTICLE = {"article", "main"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Elements within a line of text; any other tag starts a new block.
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr br".split())
-#: Words in class, id or role that tell of the frame, and of the article.
-_FRAME_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menus?|breadcrumbs?|header|footer|side-?bar|widget|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|"
-    r"comments?|replies|respond|disqus|share|social|related|recommended|pagination|pager|login|search|skip|complementary|contentinfo)(?:$|[\s_-]|\d)",
-    re.I,
-)
+#: Names in class, id or role that tell of the frame.  A whole name must match: a page "with-sidebar" isn't one.
+_BEFORE = "site|page|main|global|top|bottom|left|right|primary|secondary|header|footer|side-?bar|user|post|article|entry|social|cookie|js"
+_AFTER = "list|box|bar|wrap|wrapper|area|container|inner|content|section|block|slot|unit|banner|links?|menu|items?|form|text|widget|thread|buttons?|icons?|nav|top|bottom|left|right"
+_LAYOUT = r"banner|nav\w*|menus?|breadcrumbs?|header|footer|side-?bar|widget|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|share|social|pagination|pager|login|search|skip|complementary|contentinfo"
+#: The same for parts that hold articles of their own, such as comments and teasers.
+_FOREIGN = r"ads?|advert\w*|sponsor\w*|promo\w*|comments?|replies|respond|disqus|related|recommended"
+
+
+def _names(core: str) -> re.Pattern:
+    return re.compile(rf"(?:^|\s)(?:(?:{_BEFORE})[_-])*(?:{core})\d*(?:[_-](?:{_AFTER}|\d+))*(?:$|\s)", re.I)
+
+
+_LAYOUT_NAMES, _FOREIGN_NAMES = _names(_LAYOUT), _names(_FOREIGN)
 _ARTICLE_NAMES = re.compile(r"(?:^|[\s_-])(?:article(?:-?body)?|post-?(?:content|body)|entry-?content|main(?:-?content)?)(?:$|\s)", re.I)
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>")
+_PLAIN_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)([^>]*)>")
+_MARKUP = re.compile(r"<[!?/a-zA-Z]")
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _GONE = re.compile(r"\s(?:hidden(?=[\s/=]|$)|aria-hidden\s*=\s*[\"']?true)|display\s*:\s*none", re.I)
 
-OPEN, ARTICLE, FRAME = 0, 1, 2
+#: What the markup says of a text; an article may lie inside an element that only its name marks as layout.
+OPEN, ARTICLE, LAYOUT, FRAME = 0, 1, 2, 3
 
 
 def _role(name: str, attributes: str, outer: int) -> int:
@@ -54,16 +65,52 @@ def _role(name: str, attributes: str, outer: int) -> int:
         return ARTICLE
     if name in _FRAME:
         return FRAME
+    named = ""
     if attributes and name not in ("html", "body"):
         if _GONE.search(attributes):
             return FRAME
-        for named in _NAMED.finditer(attributes):
-            value = next(v for v in (*named.groups(), "") if v is not None)
-            if _ARTICLE_NAMES.search(value):
-                return ARTICLE
-            if _FRAME_NAMES.search(value):
-                return FRAME
-    return ARTICLE if name in _ARTICLE else outer
+        named = " ".join(next((v for v in found.groups() if v is not None), "") for found in _NAMED.finditer(attributes))
+    if _FOREIGN_NAMES.search(named):
+        return FRAME
+    if name in _ARTICLE or _ARTICLE_NAMES.search(named):
+        return ARTICLE
+    return LAYOUT if _LAYOUT_NAMES.search(named) else outer
+
+
+def _markup(page: str) -> Iterator[tuple[int, int, re.Match | None]]:
+    """Start and end of each piece of markup, and the match of a tag.
+
+    The time is in proportion to the page's length, however broken it is: after
+    a tag whose quotes don't close, quotes no longer hide a ``>``, and once
+    none is left, the rest is text.
+    """
+    at, tag, last = 0, _TAG, page.rfind(">")
+    while found := _MARKUP.search(page, at):
+        start = found.start()
+        if page.startswith("<!--", start):
+            end = page.find("-->", start)
+            at = len(page) if end < 0 else end + 3
+            yield start, at, None
+        elif start > last:
+            at = page.find("<!--", start)
+            if at < 0:
+                return
+        elif found[0] in ("<!", "<?"):
+            cdata = page.find("]]>", start) if page.startswith("<![CDATA[", start) else -1
+            at = page.find(">", start) + 1 if cdata < 0 else cdata + 3
+            yield start, at, None
+        else:
+            match = tag.match(page, start)
+            if not match and tag is _TAG and page[start + 1] != "/":
+                tag = _PLAIN_TAG
+                match = tag.match(page, start)
+            at = match.end() if match else start + 2
+            if match:
+                raw = match[2].lower() if match[2].lower() in _RAW and not match[1] else None
+                yield start, at, match
+                if raw:  # text up to the closing tag, whatever it looks like
+                    close = re.compile(rf"</{raw}\s*>", re.I).search(page, at)
+                    at = close.start() if close else len(page)
 
 
 def text_blocks(page: str) -> list[tuple[str, int]]:
@@ -71,6 +118,7 @@ def text_blocks(page: str) -> list[tuple[str, int]]:
     blocks: list[tuple[str, int]] = []
     parts: list[str] = []
     stack: list[tuple[str, int]] = []
+    open_: Counter[str] = Counter()
     role = OPEN
 
     def close_block() -> None:
@@ -79,45 +127,45 @@ def text_blocks(page: str) -> list[tuple[str, int]]:
             blocks.append((text, role))
         parts.clear()
 
-    at, raw = 0, None
-    while at < len(page):
-        if raw:  # text up to the closing tag, whatever it looks like
-            found = re.compile(rf"</{re.escape(raw)}\s*>", re.I).search(page, at)
-            at, raw = (found.start() if found else len(page)), None
-        found = _TOKEN.search(page, at)
-        if role != FRAME:
-            parts.append(page[at : found.start() if found else len(page)])
-        if not found:
-            break
-        at = found.end()
-        closing, name, attributes = found.groups()
-        if not name:
-            if found[0].startswith("<![CDATA[") and role != FRAME:
-                parts.append(html.escape(found[0][9:-3]))
+    def close(depth: int) -> int:
+        outer = stack[depth][1]
+        open_.subtract(name for name, _ in stack[depth:])
+        del stack[depth:]
+        return outer
+
+    at = 0
+    for start, end, tag in _markup(page):
+        if role < LAYOUT:
+            parts.append(page[at:start])
+        at = end
+        if not tag:
+            if page.startswith("<![CDATA[", start) and role < LAYOUT:
+                parts.append(html.escape(page[start + 9 : end - 3]))
             continue
+        closing, name, attributes = tag.groups()
         name = name.lower()
         if name == "br":
             parts.append("\n")
         if name not in _INLINE:
             close_block()
+        new = role
         if closing:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
-            if depth is not None:
-                new = stack[depth][1]
-                del stack[depth:]
-            else:
-                new = role
-        elif name in _VOID or attributes.endswith("/") and name not in _RAW:
-            new = role
-        else:
+            if open_[name]:
+                depth = len(stack) - 1
+                while stack[depth][0] != name:
+                    depth -= 1
+                new = close(depth)
+        elif name not in _VOID and (name in _RAW or not attributes.endswith("/")):
             if name in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and stack and stack[-1][0] == name:
-                role = stack.pop()[1]  # its end tag was left out
+                role = close(len(stack) - 1)  # its end tag was left out
             new = _role(name, attributes, role)
             stack.append((name, role))
-            raw = name if name in _RAW else None
+            open_[name] += 1
         if new != role:
             close_block()
         role = new
+    if role < LAYOUT:
+        parts.append(page[at:])
     close_block()
     return blocks
 
@@ -125,24 +173,36 @@ def text_blocks(page: str) -> list[tuple[str, int]]:
 def shared_blocks(own: list[int], other: list[int]) -> set[int]:
     """The places in `own` of a longest common subsequence.
 
-    A value that repeats is matched by how often it came before, so each place
-    has one partner and the subsequence is the longest run of rising partners.
+    A row of the usual table is one whole number: bit j is 0 where block j of
+    `other` makes the subsequence longer.  Only some rows are kept; those between
+    them are computed again on the way back.
     """
-    places, seen = defaultdict(list), defaultdict(int)
-    for j, value in enumerate(other):
-        places[value].append(j)
-    ends, last, before, partner = [], [], {}, {}
-    for i, value in enumerate(own):
-        if seen[value] < len(places.get(value, ())):
-            partner[i] = places[value][seen[value]]
-            seen[value] += 1
-            k = bisect_left(ends, partner[i])
-            before[i] = last[k - 1] if k else None
-            ends[k:k + 1], last[k:k + 1] = [partner[i]], [i]
-    found, i = set(), last[-1] if last else None
-    while i is not None:
-        found.add(i)
-        i = before[i]
+    known = set(own) & set(other)
+    mine, theirs = [i for i, v in enumerate(own) if v in known], [v for v in other if v in known]
+    places: dict[int, int] = defaultdict(int)
+    for j, value in enumerate(theirs):
+        places[value] |= 1 << j
+    full, step = (1 << len(theirs)) - 1, math.isqrt(len(mine)) + 1
+
+    def rows(first: int, row: int) -> Iterator[int]:
+        for i in mine[first : first + step]:
+            hit = row & places[own[i]]
+            row = ((row + hit) | (row - hit)) & full
+            yield row
+
+    kept = [full]
+    for first in range(0, len(mine), step):
+        *_, last = rows(first, kept[-1])
+        kept.append(last)
+    found, j = set(), len(theirs)
+    for first in reversed(range(0, len(mine), step)):
+        held = [kept[first // step], *rows(first, kept[first // step])]
+        for k in range(len(held) - 1, 0, -1):
+            while j and held[k] >> (j - 1) & 1:
+                j -= 1
+            if j and held[k - 1] >> (j - 1) & 1:
+                found.add(mine[first + k - 1])
+                j -= 1
     return found
 
 
