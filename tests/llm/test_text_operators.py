@@ -72,6 +72,19 @@ def test_license_phrases_are_counted_at_their_words(docs):
     assert rows[1].phrase_labels == ["mit", "mit"] and rows[0].score == 0 and rows[1].score > 0
 
 
+GPL_HEADER = """This program is free software; you can redistribute it and/or modify it under the terms of the
+GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or
+(at your option) any later version."""
+MIT_TEXT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files, to deal in the Software without restriction."""
+BSD_TEXT = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above notice."""
+BSD_THIRD = """
+3. Neither the name of the holder nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission."""
+
+
 @pytest.mark.parametrize(
     ("text", "labels"),
     [
@@ -82,7 +95,21 @@ def test_license_phrases_are_counted_at_their_words(docs):
         ("Creative Commons Attribution 4.0", ["cc-by-4.0"]),
         ("SPDX-License-Identifier: MPL-2.0", ["mpl-2.0"]),
         ("Either the MIT License or the ISC License.", ["mit", "isc"]),
+        ("Licensed under GPLv3", ["gpl-3.0"]),
+        ("licensed under the GPL", ["gpl"]),
+        ("Licensed under Apache 2.0", ["apache-2.0"]),
+        ("Apache-2.0 license", ["apache-2.0"]),
+        ("It is released under MIT.", ["mit"]),
+        ("BSD 3-Clause", ["bsd-3-clause"]),
+        ("LGPLv2.1", ["lgpl-2.1"]),
+        (GPL_HEADER, ["gpl-2.0"]),
+        (GPL_HEADER.replace("General", "Lesser General").replace("version 2", "version 2.1"), ["lgpl-2.1"]),
+        ("# " + MIT_TEXT.replace("\n", "\n# "), ["mit"]),
+        (BSD_TEXT, ["bsd-2-clause"]),
+        (BSD_TEXT + BSD_THIRD, ["bsd-3-clause"]),
+        ("GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007", ["gpl-3.0"]),
         ("We submit licensed goods; a limited licence.", []),
+        ("MIT released its report under new rules. Apache 2.0 was slow, and BSD is a system.", []),
     ],
 )
 def test_the_widest_detection_wins(docs, text, labels):

@@ -28,29 +28,29 @@ PHRASES = {
     "mit license": "mit",
 }
 
-_VERSION = r"(?:,?\s*\(?(?:version|v\.?|ver\.?)?\s*{})(?![\d])(?!\.\d)"
+_VERSION = r"(?:,?[\s-]*\(?(?:version|v\.?|ver\.?)?\s*{})(?![\d])(?!\.\d)"
 #: label | keyword | SPDX identifier | name and aliases as regular expressions; "@3" stands for "version 3" in any form.
 SIGNATURES = r"""
-gpl-1.0 | general gpl | GPL-1.0(?:-only|-or-later|\+)? | GNU\s+(?:GPL|General\s+Public\s+License)@1(?:\.0)?
-gpl-2.0 | general gpl | GPL-2.0(?:-only|-or-later|\+)? | GNU\s+(?:GPL|General\s+Public\s+License)@2(?:\.0)?
-gpl-3.0 | general gpl | GPL-3.0(?:-only|-or-later|\+)? | GNU\s+(?:GPL|General\s+Public\s+License)@3(?:\.0)?
-lgpl-2.0 | library lgpl | LGPL-2.0(?:-only|-or-later|\+)? | GNU\s+(?:LGPL|Library\s+General\s+Public\s+License)@2(?:\.0)?
-lgpl-2.1 | lesser lgpl | LGPL-2.1(?:-only|-or-later|\+)? | GNU\s+(?:LGPL|Lesser\s+General\s+Public\s+License)@2\.1
-lgpl-3.0 | lesser lgpl | LGPL-3.0(?:-only|-or-later|\+)? | GNU\s+(?:LGPL|Lesser\s+General\s+Public\s+License)@3(?:\.0)?
-lgpl | lesser library lgpl | LGPL | GNU\s+(?:LGPL|(?:Lesser|Library)\s+General\s+Public\s+License)
-agpl-3.0 | affero agpl | AGPL-3.0(?:-only|-or-later|\+)? | GNU\s+(?:AGPL|Affero\s+General\s+Public\s+License)@3(?:\.0)?
-agpl | affero agpl | AGPL | GNU\s+(?:AGPL|Affero\s+General\s+Public\s+License)
-gfdl | documentation fdl | GFDL(?:-1\.[123])?(?:-only|-or-later)? | GNU\s+(?:FDL|Free\s+Documentation\s+License)
-gpl | general gpl | GPL | GNU\s+(?:GPL|General\s+Public\s+License)
+gpl-1.0 | general gpl | GPL-1.0(?:-only|-or-later|\+)? | (?:GPL|GNU\s+GPL|GNU\s+General\s+Public\s+License)@1(?:\.0)?
+gpl-2.0 | general gpl | GPL-2.0(?:-only|-or-later|\+)? | (?:GPL|GNU\s+GPL|GNU\s+General\s+Public\s+License)@2(?:\.0)?
+gpl-3.0 | general gpl | GPL-3.0(?:-only|-or-later|\+)? | (?:GPL|GNU\s+GPL|GNU\s+General\s+Public\s+License)@3(?:\.0)?
+lgpl-2.0 | library lgpl | LGPL-2.0(?:-only|-or-later|\+)? | (?:LGPL|GNU\s+LGPL|GNU\s+Library\s+General\s+Public\s+License)@2(?:\.0)?
+lgpl-2.1 | lesser lgpl | LGPL-2.1(?:-only|-or-later|\+)? | (?:LGPL|GNU\s+LGPL|GNU\s+Lesser\s+General\s+Public\s+License)@2\.1
+lgpl-3.0 | lesser lgpl | LGPL-3.0(?:-only|-or-later|\+)? | (?:LGPL|GNU\s+LGPL|GNU\s+Lesser\s+General\s+Public\s+License)@3(?:\.0)?
+lgpl | lesser library lgpl | LGPL | (?:LGPL|GNU\s+LGPL|GNU\s+(?:Lesser|Library)\s+General\s+Public\s+License)
+agpl-3.0 | affero agpl | AGPL-3.0(?:-only|-or-later|\+)? | (?:AGPL|GNU\s+AGPL|GNU\s+Affero\s+General\s+Public\s+License)@3(?:\.0)?
+agpl | affero agpl | AGPL | (?:AGPL|GNU\s+AGPL|GNU\s+Affero\s+General\s+Public\s+License)
+gfdl | documentation fdl gfdl | GFDL(?:-1\.[123])?(?:-only|-or-later)? | (?:GFDL|GNU\s+FDL|GNU\s+Free\s+Documentation\s+License)
+gpl | general gpl | GPL | (?:GPL|GNU\s+GPL|GNU\s+General\s+Public\s+License)
 apache-1.1 | apache | Apache-1\.1 | Apache\s+(?:Software\s+)?License@1\.1
 apache-2.0 | apache | Apache-2\.0 | Apache\s+(?:Software\s+)?License@2(?:\.0)?
 apache | apache | Apache | Apache\s+(?:Software\s+)?License
 mit | mit expat | MIT | (?:MIT|Expat)\s+License
 mit-0 | mit | MIT-0 | MIT\s+No\s+Attribution(?:\s+License)?
 x11 | x11 | X11 | X11\s+License
-bsd-2-clause | bsd freebsd | BSD-2-Clause | (?:BSD\s+2-Clause|2-Clause\s+BSD|Simplified\s+BSD|FreeBSD)\s+License
-bsd-3-clause | bsd | BSD-3-Clause | (?:BSD\s+3-Clause|3-Clause\s+BSD|New\s+BSD|Modified\s+BSD)\s+License
-bsd-4-clause | bsd | BSD-4-Clause | (?:BSD\s+4-Clause|4-Clause\s+BSD|Original\s+BSD)\s+License
+bsd-2-clause | bsd freebsd | BSD-2-Clause | (?:(?:Simplified\s+BSD|FreeBSD)\s+License|(?:BSD\s+2-Clause|2-Clause\s+BSD)(?:\s+License)?)
+bsd-3-clause | bsd | BSD-3-Clause | (?:(?:New\s+BSD|Modified\s+BSD)\s+License|(?:BSD\s+3-Clause|3-Clause\s+BSD)(?:\s+License)?)
+bsd-4-clause | bsd | BSD-4-Clause | (?:Original\s+BSD\s+License|(?:BSD\s+4-Clause|4-Clause\s+BSD)(?:\s+License)?)
 0bsd | 0bsd bsd | 0BSD | (?:Zero-Clause|0-Clause)\s+BSD(?:\s+License)?
 bsd | bsd | BSD | BSD(?:-style)?\s+License
 isc | isc | ISC | ISC\s+License
@@ -96,6 +96,34 @@ _FORMS = (
     (r"\b(?:subject\s+to|governed\s+by|according\s+to|(?:see|read|accept|under)\s+(?:the\s+terms\s+of\s+)?)\s*(?:the\s+)?{}", 0.9),
     (r"\b{}", 0.7),
 )
+#: Short names that mean a licence only where a notice puts them: "released under MIT", "Apache-2.0 license".
+_SHORT_NAMES = r"""
+apache-2.0 | apache | Apache@2(?:\.0)?
+mpl-2.0 | mpl | MPL@2(?:\.0)?
+epl-2.0 | epl | EPL@2(?:\.0)?
+mit | mit | MIT
+isc | isc | ISC
+bsd | bsd | BSD
+zlib | zlib | zlib
+"""
+_SHORT_FORMS = (
+    (r"\b(?:licen[cs]ed|released|distributed|available|published|provided)\s+under\s+(?:the\s+)?{}(?=\s*(?:$|[.,;:)!\n\"']|(?:or|and)\b))", 0.9),
+    (r"\b{}[\s-]licen[cs]ed?", 0.8),
+)
+#: GNU notices name the version last: "... either version 2 of the License".
+_GNU_NOTICE = r"GNU\s+{}General\s+Public\s+License\s+as\s+published\s+by\s+the\s+Free\s+Software\s+Foundation[,;]?\s+(?:either\s+)?version\s+{}(?:\.0)?(?![\d.]\d)(?:\s+of\s+the\s+License)?"
+_GNU_NOTICES = (("gpl", "", ("1", "2", "3")), ("lgpl", r"(?:Lesser|Library)\s+", ("2", r"2\.1", "3")), ("agpl", r"Affero\s+", ("3",)))
+#: How standard licence texts open and what tells them apart; a comment's marks may stand between the words.
+_MIT_TEXT = "permission is hereby granted, free of charge, to any person obtaining a copy of this software"
+_BSD_TEXT = "redistribution and use in source and binary forms, with or without modification, are permitted"
+_STANDARD_TEXTS = (
+    ("bsd-4-clause", "redistribution", _BSD_TEXT, "all advertising materials mentioning"),
+    ("bsd-3-clause", "redistribution", _BSD_TEXT, "endorse or promote products derived from this software"),
+    ("bsd-2-clause", "redistribution", _BSD_TEXT, ""),
+    ("mit", "hereby", _MIT_TEXT, ""),
+)
+#: Characters between the opening and what tells a text apart.
+_TEXT_LENGTH = 2500
 _OTHER_RULES = (
     ("all-rights-reserved", "reserved", r"\ball\s+rights\s+reserved\b", 0.5),
     ("copyright", "copyright", r"\bcopyright\s+(?:\(c\)\s*|©\s*)?(?:\d{4}|by\b)", 0.3),
@@ -127,6 +155,18 @@ def rules() -> tuple[Rule, ...]:
         for label, keywords, _, name in table:
             head, at, version = name.partition("@")
             found.append((label, keywords, form.format(f"(?:{head}{_VERSION.format(version) if at else ''})") + r"(?!\w)", sureness))
+    for form, sureness in _SHORT_FORMS:
+        for label, keywords, name in ([x.strip() for x in line.split(" | ")] for line in _SHORT_NAMES.strip().splitlines()):
+            head, at, version = name.partition("@")
+            found.append((label, keywords, form.format(f"(?:{head}{_VERSION.format(version) if at else ''})"), sureness))
+    for label, kind, versions in _GNU_NOTICES:
+        for version in versions:
+            number = version.replace("\\", "")
+            notice = _GNU_NOTICE.format(kind, version)
+            found += [(f"{label}-{number}" + ".0" * ("." not in number), "foundation", form.format(notice), 1.0) for form, _ in _FORMS]
+    for label, keyword, opening, mark in _STANDARD_TEXTS:
+        opening, mark = (r"[\s*#/;]+".join(map(re.escape, x.split())) for x in (opening, mark))
+        found.append((label, keyword, opening + (rf"[\s\S]{{0,{_TEXT_LENGTH}}}?{mark}" if mark else ""), 1.0))
     found += [(label, "spdx", rf"SPDX-License-Identifier:\s*(?:{spdx})(?![\w.+-])", 1.0) for label, _, spdx, _ in table]
     return tuple(Rule(label, tuple(k.split()), re.compile(pattern, re.I), s) for label, k, pattern, s in [*found, *_OTHER_RULES])
 
