@@ -128,11 +128,20 @@ def channel_engagement_summary(chart: DataFrame) -> DataFrame:
     rows = chart.where("channel_id IS NOT NULL AND likes IS NOT NULL AND view_count > 0")
     best = rows.groupBy("country", "channel_id", "video_id").agg(F.max(F.struct("view_count", "likes")).alias("_best"))
     ratio = F.col("_best.likes").cast("double") / F.col("_best.view_count").cast("double")
-    quartiles = F.percentile(ratio, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    channels = best.groupBy("country", "channel_id").agg(F.count(F.lit(1)).cast("bigint").alias("videos"), quartiles.alias("_q"))
-    named = [F.col("_q")[i].alias(n) for i, n in enumerate(["lower_quartile", "median_ratio", "upper_quartile"])]
-    rank = F.rank().over(Window.partitionBy("country").orderBy(F.desc("median_ratio"))).cast("bigint")
-    return channels.select("country", "channel_id", "videos", *named).withColumn("engagement_rank", rank)
+    keys = ["country", "channel_id"]
+    # Numbered in many tasks: a channel or country may hold a large share of the videos.
+    placed = number_rows(best.select(*keys, ratio.alias("_ratio")), [asc("_ratio")], "_place", partition_by=keys)
+    sized = placed.join(best.groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias("videos")), keys)
+    named = {"lower_quartile": 0.25, "median_ratio": 0.5, "upper_quartile": 0.75}
+    between = []
+    for name, share in named.items():
+        at = 1 + F.lit(share) * (F.col("videos") - 1)
+        near = 1 - F.abs(F.col("_place") - at)  # the weight of the one or two nearest values
+        between.append(F.sum(F.when(near > 0, near * F.col("_ratio"))).alias(name))
+    channels = sized.groupBy(*keys, "videos").agg(*between)
+    ranked = number_rows(channels, [desc("median_ratio")], "_rank", partition_by=["country"])
+    ranks = ranked.groupBy("country", "median_ratio").agg(F.min("_rank").alias("engagement_rank"))
+    return ranked.join(ranks, ["country", "median_ratio"]).select(*keys, "videos", *named, "engagement_rank")
 
 
 def upload_to_chart_delay(chart: DataFrame) -> DataFrame:
