@@ -69,6 +69,10 @@ PAIRS = {
     "channel_reach_by_country": (jobs.channel_reach_by_country, S.CHANNEL_REACH_BY_COUNTRY_SQL),
     "delivered_files_to_reports": (jobs.delivered_files_to_reports, S.DELIVERED_FILES_TO_REPORTS_SQL),
     "trending_tags_by_month": (jobs.trending_tags_by_month, S.TRENDING_TAGS_BY_MONTH_SQL),
+    "refresh_reports": (jobs.refresh_reports, S.METRICS_CHANGES_SQL),
+    "related_tags": (jobs.related_tags, S.RELATED_TAGS_SQL),
+    "chart_spread_between_countries": (jobs.chart_spread_between_countries, S.CHART_SPREAD_BETWEEN_COUNTRIES_SQL),
+    "place_engagement_correlation": (jobs.place_engagement_correlation, S.PLACE_ENGAGEMENT_CORRELATION_SQL),
 }
 
 
@@ -84,6 +88,7 @@ ODD = [
     "video_trending_runs", "cross_country_videos", "daily_leaderboard", "assign_chart_rank",
     "parse_snapshot_lines", "ingest_audit", "validate_snapshot_rows", "rank_movement",
     "channel_reach_by_country", "delivered_files_to_reports", "trending_tags_by_month",
+    "refresh_reports", "related_tags", "chart_spread_between_countries", "place_engagement_correlation",
 ]
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from compare import normalise
@@ -78,6 +80,42 @@ def test_reporting_job_over_new_data_writes_what_a_fresh_run_would(spark, tmp_pa
     assert run(second) == (counts, files) and _stage_times(tmp_path / "out") == rewritten
 
 
+def _file_times(folder):
+    return {str(p.relative_to(folder)): p.stat().st_mtime_ns for p in folder.rglob("*") if p.is_file()}
+
+
+def _report_lines(folder):
+    lines = {}
+    for path in sorted((folder / "reports").rglob("part-*")):
+        lines.setdefault(str(path.parent.relative_to(folder)), []).extend(path.read_text().splitlines())
+    return lines
+
+
+def test_refreshed_reports_equal_a_fresh_run_and_stay_if_nothing_is_new(spark, sf0001, tmp_path):
+    raw, chart = trend_rows(spark, sf0001), chart_places(spark, sf0001)
+    early = raw.where("substring(source_file, 4, 10) <= '2021-06-30'")
+    kept, fresh = tmp_path / "kept", tmp_path / "fresh"
+    first = country_reports.refresh_reports(spark, early, chart, str(kept)).collect()
+    everything = normalise(country_reports.refresh_reports(spark, raw, chart, str(kept)).collect())
+    assert everything == normalise(country_reports.refresh_reports(spark, raw, chart, str(fresh)).collect())
+    assert first and set(normalise(first)) < set(everything) and _report_lines(kept) == _report_lines(fresh)
+    written = _file_times(kept)
+    country_reports.refresh_reports(spark, raw, chart, str(kept))
+    assert _file_times(kept) == written
+    # A report that was left half-written is made good.
+    (kept / "reports" / "views_report" / "_SUCCESS").unlink()
+    country_reports.refresh_reports(spark, raw, chart, str(kept))
+    assert _report_lines(kept) == _report_lines(fresh) and (kept / "reports" / "views_report" / "_SUCCESS").exists()
+
+
+def test_changes_follow_the_best_scrape_so_far(spark):
+    columns = "country string, video_id string, trending_date date, source_file string, views long, likes long, dislikes long, comments long, category string"
+    counters = [(1, 10, 1, 1, 1), (2, 5, 9, 9, 9), (3, 20, 1, 1, 1), (4, 20, 1, 1, 1), (5, 30, 1, 0, 1), (6, 40, None, 2, 1), (7, 50, 2, 2, 2)]
+    staged = spark.createDataFrame([("XX", "a", dt.date(2021, 1, 1), f"XX/{f}.csv", *c, "1") for f, *c in counters], columns)
+    got = [(r.source_file[3], r.change, r.views) for r in country_reports.metrics_changes(staged).orderBy("source_file").collect()]
+    assert got == [("1", "added", 10), ("3", "changed", 20), ("5", "removed", 30), ("7", "added", 50)]
+
+
 def test_compaction_keeps_the_table_and_later_merges(spark, sf0001, tmp_path):
     raw = trend_rows(spark, sf0001)
     table = str(tmp_path / "table")

@@ -76,6 +76,13 @@ def timestamp_of(text: str | Column) -> Column:
     return F.when(c.rlike(_ISO_INSTANT), made)
 
 
+def utc_date(moment: Column, dtype: str) -> Column:
+    """The UTC date of a ``timestamp`` or ``timestamp_ntz``, whatever the session's time zone."""
+    if dtype == "timestamp_ntz":
+        return moment.cast("date")
+    return F.date_from_unix_date(F.floor(F.unix_micros(moment) / F.lit(86_400_000_000)).cast("int"))
+
+
 def counter_of(text: str | Column) -> Column:
     """A counter as a 64-bit number: ASCII digits only, anything else (empty included) is NULL."""
     c = _col(text)

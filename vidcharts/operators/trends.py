@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vidcharts.functions.records import day_of, record_ok
+from vidcharts.functions.records import day_of, record_ok, utc_date
+from vidcharts.functions.tags import tag_list
 from vidcharts.operators.numbering import asc, desc, number_rows
 
 
@@ -87,11 +88,9 @@ def trending_tags_by_month(chart: DataFrame, n: int = 50) -> DataFrame:
     Tags are compared in lower case, without quotes and edge spaces; ``[none]`` is no tag.
     """
     month = F.trunc("trending_date", "month").alias("month")
-    clean = F.transform(F.split(F.lower("tags"), r"\|"), lambda t: F.trim(F.replace(t, F.lit('"'), F.lit(""))))
-    tags = F.array_except(clean, F.array(F.lit(""), F.lit("[none]")))
     # A video stays on the chart for days with the same tags: fold its days before its tags are dealt out.
     videos = chart.groupBy("country", month, "video_id", "channel_id", "tags").agg(F.min("ranking").alias("best"))
-    tagged = videos.select("country", "month", "video_id", "channel_id", "best", F.explode(tags).alias("tag"))
+    tagged = videos.select("country", "month", "video_id", "channel_id", "best", F.explode(tag_list()).alias("tag"))
     per_video = tagged.groupBy("country", "month", "tag", "video_id", "channel_id").agg(F.min("best").alias("best"))
     counts = per_video.groupBy("country", "month", "tag").agg(
         F.count_distinct("video_id").alias("videos"),
@@ -146,11 +145,7 @@ def channel_engagement_summary(chart: DataFrame) -> DataFrame:
 
 def upload_to_chart_delay(chart: DataFrame) -> DataFrame:
     """Per country and category, the median and 90th percentile of days from a video's upload to its first chart day."""
-    first = F.min("published_at")
-    if dict(chart.dtypes)["published_at"] == "timestamp_ntz":
-        uploaded = first.cast("date")
-    else:  # the UTC date, whatever the session's time zone
-        uploaded = F.date_from_unix_date(F.floor(F.unix_micros(first) / F.lit(86_400_000_000)).cast("int"))
+    uploaded = utc_date(F.min("published_at"), dict(chart.dtypes)["published_at"])
     videos = chart.groupBy("country", "video_id").agg(F.date_diff(F.min("trending_date"), uploaded).alias("_days")).where("_days IS NOT NULL")
     listed = chart.where("category_id IS NOT NULL").select("country", "video_id", "category_id").distinct()
     return listed.join(videos, ["country", "video_id"]).groupBy("country", "category_id").agg(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vidcharts.functions.records import day_of
-from vidcharts.operators import approx, audits, channels, cleaning, dedupe, engagement, leaderboard, numbering, trends
+from vidcharts.operators import approx, audits, channels, cleaning, dedupe, engagement, forecasts, leaderboard, numbering, relations, trends
 from vidcharts.plans import country_reports, upsert
 from vidcharts.plans.ingest import ingest_snapshot_lines
 from vidcharts.plans.metrics_job import run_metrics_job
@@ -394,10 +394,11 @@ WITH diversity AS (
     SELECT country, channel_id, channel_title, count(DISTINCT category_id) AS distinct_category_count
     FROM chart_places
     GROUP BY country, channel_id, channel_title
-), top_rows AS (
-    SELECT * FROM chart_places WHERE ranking <= 50
 ), totals AS (
-    SELECT country, channel_id, count(*) AS top_videos_count FROM top_rows GROUP BY country, channel_id
+    SELECT country, channel_id, count(*) AS top_videos_count
+    FROM chart_places
+    WHERE ranking <= 50
+    GROUP BY country, channel_id
 )
 SELECT t.country, t.channel_id, d.channel_title, d.distinct_category_count, t.top_videos_count
 FROM totals t JOIN diversity d ON t.country = d.country AND t.channel_id = d.channel_id
@@ -425,6 +426,12 @@ def reports_by_country(spark: SparkSession, data_dir: str, out_dir: str | None =
     return country_reports.reports_by_country(spark, trend_rows(spark, data_dir), chart_places(spark, data_dir), out)
 
 
+def refresh_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All reports brought up to date in one folder; returns what each delivery changed in the metrics."""
+    out = out_dir or work_dir(spark, "refreshed-reports")
+    return country_reports.refresh_reports(spark, trend_rows(spark, data_dir), chart_places(spark, data_dir), out)
+
+
 def delivered_files_to_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Metrics and all four reports per country from the lines of delivered files; returns the engagement report."""
     out = out_dir or work_dir(spark, "delivery-reports")
@@ -488,3 +495,31 @@ def channels_by_category_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_view_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views each video gained since its previous chart day."""
     return trends.daily_view_growth(trend_rows(spark, data_dir))
+
+
+# --- relations and forecasts ----------------------------------------------------
+
+
+def related_tags(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """For each tag, the tags most often used together with it."""
+    return relations.related_tags(chart_places(spark, data_dir), n)
+
+
+def chart_spread_between_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Videos shared by each pair of countries and how far one chart runs ahead of the other."""
+    return relations.chart_spread_between_countries(chart_places(spark, data_dir))
+
+
+def place_engagement_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank correlation between chart place and each engagement ratio, per country and month."""
+    return relations.place_engagement_correlation(chart_places(spark, data_dir))
+
+
+def estimate_hidden_dislikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated dislikes for chart days that hide them, and for known days withheld as a test."""
+    return forecasts.estimate_hidden_dislikes(chart_places(spark, data_dir))
+
+
+def forecast_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected views of each charting video on its country's next chart day."""
+    return forecasts.forecast_views(chart_places(spark, data_dir))

@@ -634,3 +634,78 @@ FROM tagged JOIN charting USING (country, month)
 WHERE tag NOT IN ('', '[none]')
 GROUP BY country, month, tag
 """
+
+RELATED_TAGS_SQL = """
+WITH tagged AS (
+    SELECT DISTINCT video_id, trim(replace(lower(part), '"', '')) AS tag
+    FROM (SELECT video_id, unnest(string_split(tags, '|')) AS part FROM chart_places)
+    WHERE trim(replace(lower(part), '"', '')) NOT IN ('', '[none]')),
+used AS (SELECT tag, count(*) AS n FROM tagged GROUP BY tag),
+pairs AS (
+    SELECT a.tag, b.tag AS related_tag, count(*) AS videos_together
+    FROM tagged a JOIN tagged b ON a.video_id = b.video_id AND a.tag <> b.tag GROUP BY ALL),
+scored AS (
+    SELECT p.*, videos_together / (a.n + b.n - videos_together) AS similarity
+    FROM pairs p JOIN used a ON p.tag = a.tag JOIN used b ON p.related_tag = b.tag)
+SELECT tag, row_number() OVER (PARTITION BY tag ORDER BY similarity DESC, videos_together DESC, related_tag) AS position,
+       related_tag, videos_together, similarity
+FROM scored
+QUALIFY position <= 10
+"""
+
+CHART_SPREAD_BETWEEN_COUNTRIES_SQL = """
+WITH firsts AS (SELECT country, video_id, min(trending_date) AS day FROM chart_places GROUP BY ALL),
+charted AS (SELECT country, count(*) AS n FROM firsts GROUP BY country),
+shared AS (
+    SELECT a.country AS f, b.country AS t, b.day - a.day AS lead
+    FROM firsts a JOIN firsts b ON a.video_id = b.video_id AND a.country <> b.country)
+SELECT a.country AS from_country, b.country AS to_country, count(lead) AS shared_videos,
+       count(lead) / any_value(a.n) AS shared_fraction, count(*) FILTER (WHERE lead > 0) AS led_videos,
+       median(lead) FILTER (WHERE lead > 0) AS median_lead_days
+FROM charted a JOIN charted b ON a.country <> b.country
+LEFT JOIN shared ON f = a.country AND t = b.country
+GROUP BY a.country, b.country
+"""
+
+PLACE_ENGAGEMENT_CORRELATION_SQL = f"""
+WITH ratios AS (SELECT country, video_id, trending_date, ranking, {_CHART_RATIOS} FROM chart_places WHERE ranking IS NOT NULL),
+rows AS (
+    SELECT DISTINCT country, video_id, trending_date, CAST(date_trunc('month', trending_date) AS DATE) AS month, ranking, measure, ratio
+    FROM (UNPIVOT ratios ON likes_to_views_ratio, dislikes_to_views_ratio, comments_to_views_ratio, likes_to_dislikes_ratio
+          INTO NAME measure VALUE ratio)),
+placed AS (
+    SELECT *,
+           rank() OVER (PARTITION BY country, month, measure ORDER BY ranking)
+               + (count(*) OVER (PARTITION BY country, month, measure, ranking) - 1) / 2 AS x,
+           rank() OVER (PARTITION BY country, month, measure ORDER BY ratio)
+               + (count(*) OVER (PARTITION BY country, month, measure, ratio) - 1) / 2 AS y
+    FROM rows)
+SELECT country, month, measure, count(*) AS places,
+       CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN round(corr(x, y), 6) END AS correlation
+FROM placed GROUP BY country, month, measure
+"""
+
+# The winner of every key after each of its files, beside the one before.
+METRICS_CHANGES_SQL = f"""
+WITH {STAGED_CTE},
+files AS (SELECT DISTINCT country, video_id, trending_date, source_file FROM staged),
+best AS (
+    SELECT f.*, s.* EXCLUDE (country, video_id, trending_date, source_file, line_no)
+    FROM files f JOIN staged s ON f.country = s.country AND f.video_id = s.video_id
+        AND f.trending_date = s.trending_date AND s.source_file <= f.source_file
+    QUALIFY row_number() OVER (
+        PARTITION BY f.country, f.video_id, f.trending_date, f.source_file
+        ORDER BY views DESC NULLS LAST, likes DESC NULLS LAST, dislikes DESC NULLS LAST,
+                 comments DESC NULLS LAST, category DESC NULLS LAST) = 1),
+marked AS (
+    SELECT *, coalesce(views > 0 AND dislikes > 0 AND likes IS NOT NULL AND comments IS NOT NULL, false) AS has,
+           concat_ws(',', views, likes, dislikes, comments, category) AS counters
+    FROM best),
+steps AS (
+    SELECT *, coalesce(lag(has) OVER w, false) AS had, lag(counters) OVER w AS earlier
+    FROM marked WINDOW w AS (PARTITION BY country, video_id, trending_date ORDER BY source_file))
+SELECT country, source_file, video_id, trending_date,
+       CASE WHEN NOT had THEN 'added' WHEN NOT has THEN 'removed' ELSE 'changed' END AS change,
+       views, likes, dislikes, comments, category
+FROM steps WHERE has <> had OR (has AND counters <> earlier)
+"""
