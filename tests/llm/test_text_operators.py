@@ -4,6 +4,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 import sentencepiece
 
@@ -179,6 +180,24 @@ def test_quality_separates_held_out_rows(spark, docs):
     assert all((r.score >= quality.CUT_SCORE) == bool(r.predicted) for r in found.values())
 
 
+def test_quality_knows_words(spark, docs):
+    # Both kinds look alike; only the words differ.
+    draw = random.Random(5)
+    kinds = [[f"{a}{b}ord" for b in "bcdfg"] for a in "ae"]
+    texts = [" ".join(draw.choices(kinds[i % 2], k=30)) for i in range(300)]
+    model = quality.fit_quality_model(docs(texts[:200]), spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, quality int"))
+    found = quality.score_quality(docs(texts), model).where("doc_id >= 200").collect()
+    assert [r.predicted for r in sorted(found, key=lambda r: r.doc_id)] == [0, 1] * 50
+
+
+def test_the_quality_cut_comes_from_all_labels(spark, docs):
+    texts = ["GOOD " * (i % 7) + "plain words" if i % 4 else "!! " * (3 + i % 5) for i in range(400)]
+    labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(400)], "doc_id long, quality int")
+    model = quality.fit_quality_model(docs(texts), labels, max_docs=100)
+    raw = model.raw(quality.text_features(texts))
+    assert model.cut == pytest.approx(np.quantile(raw, 0.25), abs=0.002)
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs([])
     assert quality.score_quality(none, quality.fit_quality_model(none, none.selectExpr("doc_id", "1 AS quality"))).count() == 0

@@ -19,6 +19,8 @@ from vidcharts.llm.words import SPACED, code_points, hash_words, mix, pieces
 
 #: The score that a document at the cut gets.
 CUT_SCORE = 0.3
+#: Words are counted in so many groups by their hash, a power of two.
+WORD_GROUPS = 256
 
 _UPPER, _DIGIT, _MARK, _SYMBOL, _STOP = (np.zeros(128, bool) for _ in range(5))
 _UPPER[65:91] = True
@@ -28,7 +30,7 @@ for _table, _chars in ((_STOP, ".,;:?"), (_MARK, "!|"), (_SYMBOL, "#$%&*+<=>@[\\
 
 
 def text_features(texts: list[str]) -> np.ndarray:
-    """One row of features for each text; every feature is a share or a logarithm."""
+    """One row of features for each text: shares and logarithms of its form, then how much of it each group of words makes up."""
     points, starts = code_points(texts)
     words = hash_words(texts, SPACED)
     n_chars, n_words = np.maximum(np.diff(starts) - 1, 1), np.maximum(np.diff(words.first), 1)
@@ -50,7 +52,10 @@ def text_features(texts: list[str]) -> np.ndarray:
     mean = n_chars / n_words
     smooth = [np.sqrt(s) for s in shares]
     marked = [s > at for s in shares for at in (0.01, 0.05)]
-    return np.stack([length, np.log1p(np.diff(words.first)), np.log(mean), np.log1p(distinct), *smooth, *marked], 1).astype(float)
+    form = np.stack([length, np.log1p(np.diff(words.first)), np.log(mean), np.log1p(distinct), *smooth, *marked], 1)
+    group = (words.hashes % np.uint64(WORD_GROUPS)).astype(np.int64)
+    used = np.bincount(text_of * WORD_GROUPS + group, minlength=len(texts) * WORD_GROUPS).reshape(-1, WORD_GROUPS)
+    return np.concatenate([form, np.sqrt(used / n_words[:, None])], 1)
 
 
 @dataclass
@@ -58,44 +63,60 @@ class QualityModel:
     mean: np.ndarray
     scale: np.ndarray
     weights: np.ndarray
-    cut: float
+    cut: float = 0.0
 
     def raw(self, features: np.ndarray) -> np.ndarray:
         return (features - self.mean) / self.scale @ self.weights
 
 
-def fit_preferences(features: np.ndarray, good: np.ndarray, pairs: int = 50_000, penalty: float = 1e-3) -> QualityModel:
+def fit_preferences(features: np.ndarray, good: np.ndarray, pairs: int = 50_000, penalty: float = 1e-2) -> QualityModel:
     """Learn weights from ``pairs`` preferences of a good row to a poor one, by Newton's method.
 
-    The cut is the quantile of the scores that leaves the share of poor rows
-    below it.  Without rows of both kinds every document gets the cut's score.
+    Without rows of both kinds all weights are 0, so every document is at the cut.
     """
     width = features.shape[1]
     if good.all() or not good.any():
-        return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), 0.0)
+        return QualityModel(np.zeros(width), np.ones(width), np.zeros(width))
     mean, scale = features.mean(0), np.maximum(features.std(0), 1e-6)
     x = (features - mean) / scale
     draw = np.random.default_rng(7)
-    gaps = x[draw.choice(np.flatnonzero(good), pairs)] - x[draw.choice(np.flatnonzero(~good), pairs)]
+    better, worse = (draw.choice(np.flatnonzero(rows), pairs) for rows in (good, ~good))
     weights = np.zeros(width)
     for _ in range(15):
-        p = 1 / (1 + np.exp(-np.clip(gaps @ weights, -30, 30)))
-        slope = gaps.T @ (p - 1) / pairs + penalty * weights
-        bend = (gaps * (p * (1 - p))[:, None]).T @ gaps / pairs + penalty * np.eye(width)
-        weights -= np.linalg.solve(bend, slope)
-    model = QualityModel(mean, scale, weights, 0.0)
-    model.cut = float(np.quantile(model.raw(features), 1 - good.mean()))
-    return model
+        slope, bend = penalty * weights, penalty * np.eye(width)
+        for at in range(0, pairs, 5_000):  # a few thousand differences in memory at a time
+            gaps = x[better[at : at + 5_000]] - x[worse[at : at + 5_000]]
+            p = 1 / (1 + np.exp(-np.clip(gaps @ weights, -30, 30)))
+            slope = slope + gaps.T @ (p - 1) / pairs
+            bend += (gaps * (p * (1 - p))[:, None]).T @ gaps / pairs
+        weights = weights - np.linalg.solve(bend, slope)
+    return QualityModel(mean, scale, weights)
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "quality", max_docs: int = 4000) -> QualityModel:
-    """Learn from about ``max_docs`` of the labels that are 0 or 1, picked by a hash of the whole row (NULL texts as empty)."""
-    picked = sample_rows(labels.where(F.col(label).isin(0, 1)).select(key, F.col(label).cast("int").alias("q")), max_docs)
-    rows = docs.select(key, F.coalesce(text, F.lit("")).alias("t")).join(F.broadcast(picked), key).collect()
+    """Learn from the labels that are 0 or 1 (NULL texts as empty).
+
+    The weights come from about ``max_docs`` labelled documents, picked by a hash of the
+    whole row.  The cut comes from all of them: it is the quantile of their scores that
+    leaves the share of poor documents below it.
+    """
+    known = labels.where(F.col(label).isin(0, 1)).select(key, F.col(label).cast("int").alias("q"))
+    rows = docs.select(key, F.coalesce(text, F.lit("")).alias("t")).join(F.broadcast(sample_rows(known, max_docs)), key).collect()
     features = [text_features(own) for _, own in pieces([r.t for r in rows])]
     if not features:
         features = [text_features([""])[:0]]
-    return fit_preferences(np.concatenate(features), np.array([r.q == 1 for r in rows], bool))
+    model = fit_preferences(np.concatenate(features), np.array([r.q == 1 for r in rows], bool))
+    if model.weights.any():
+        model.cut = _cut(docs.select(key, text), known, model, text, key)
+    return model
+
+
+def _cut(docs: DataFrame, known: DataFrame, model: QualityModel, text: str, key: str) -> float:
+    # Scores meet the labels, so no text is shuffled; rounded, they are a bounded number of values to count.
+    scores = add_text_columns(docs, text, "__raw double", lambda texts: [np.clip(model.raw(text_features(texts)), -100, 100)], [key])
+    poor = known.join(docs.select(key), key).agg(1 - F.avg("q")).first()[0]
+    counts = scores.join(known, key).groupBy(F.round("__raw", 3).alias("__raw")).agg(F.count("*").alias("n"))
+    return counts.agg(F.percentile("__raw", poor, F.col("n"))).first()[0]
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", keep=None) -> DataFrame:
