@@ -130,6 +130,8 @@ def test_compaction_keeps_the_table_and_later_merges(spark, sf0001, tmp_path):
     assert upsert.compact(spark, table).endswith("base_id=2")
     assert normalise(upsert.snapshot_table(spark, table).collect()) == expected
     assert not upsert.merge_deliveries(raw, table)
+    # After a compaction only the base is opened.
+    assert all("/bases/base_id=2/" in f for f in upsert.snapshot_table(spark, table).inputFiles())
 
 
 def _record(video, channel, category, counters):

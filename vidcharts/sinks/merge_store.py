@@ -7,10 +7,9 @@ commutative and idempotent, parts can be written in any order, rewritten, or
 read twice without changing the table.
 
 Parts pile up, so :func:`compact` writes the current table as a numbered base
-and records which parts it covers; reads take the newest base plus the parts
-it does not cover, which partition pruning skips.  Only parts that carry a
-completion marker are covered, so a part still being written is never folded
-in half-finished.  Nothing is deleted: old parts stay until an operator
+and records which parts it covers; reads open the newest base and the parts
+it does not cover.  Only parts that carry a completion marker count, so one
+still being written is never read or folded in half-finished.  Nothing is deleted: old parts stay until an operator
 removes them.
 """
 
@@ -19,7 +18,6 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vidcharts.operators.dedupe import dedupe_max_counters
 from vidcharts.sinks.storage import child_names, is_complete, path_exists
@@ -38,25 +36,39 @@ def _latest_base(spark: SparkSession, table_dir: str) -> str | None:
     return posixpath.join(bases, max(done, key=lambda n: int(n.split("=", 1)[1]))) if done else None
 
 
-def _covered(spark: SparkSession, base: str | None) -> list[str]:
+def _covered(spark: SparkSession, base: str | None) -> set[str]:
     if base is None:
-        return []
-    return [r.part for r in spark.read.parquet(posixpath.join(base, "covers")).collect()]
+        return set()
+    return {r.part for r in spark.read.parquet(posixpath.join(base, "covers")).collect()}
+
+
+def _newer_parts(spark: SparkSession, parts_path: str, part_key: str, covered: set[str]) -> dict[str, str]:
+    """Id and folder of every complete part that the base does not cover."""
+    prefix = f"{part_key}="
+    ids = sorted(n[len(prefix):] for n in child_names(spark, parts_path) if n.startswith(prefix))
+    paths = {i: posixpath.join(parts_path, f"{prefix}{i}") for i in ids if i not in covered}
+    return {i: path for i, path in paths.items() if is_complete(spark, path)}
+
+
+def _merged(spark: SparkSession, table_dir: str, parts: str, base: str | None, newer: dict[str, str]) -> DataFrame:
+    tables = [spark.read.parquet(posixpath.join(base, "rows"))] if base else []
+    if newer:
+        tables.append(spark.read.parquet(*newer.values()))
+    if not tables:
+        raise FileNotFoundError(f"no complete {parts} under {table_dir}")
+    return dedupe_max_counters(tables[0] if len(tables) == 1 else tables[0].unionByName(tables[1]))
 
 
 def read_merged(spark: SparkSession, table_dir: str, parts: str, part_key: str) -> DataFrame:
-    """The table: the winner per key over the newest base and every part it does not cover."""
+    """The table: the winner per key over the newest base and every complete part it does not cover.
+
+    Only those parts are opened, so after a compaction a read depends on what came since.
+    """
     parts_path = posixpath.join(table_dir, parts)
     if not path_exists(spark, parts_path):
         raise FileNotFoundError(f"no {parts} under {table_dir}")
-    stored = spark.read.parquet(parts_path)
     base = _latest_base(spark, table_dir)
-    covered = _covered(spark, base)
-    newer = stored.where(~F.col(part_key).cast("string").isin(covered)) if covered else stored
-    rows = newer.drop(part_key)
-    if base is not None:
-        rows = spark.read.parquet(posixpath.join(base, "rows")).unionByName(rows)
-    return dedupe_max_counters(rows)
+    return _merged(spark, table_dir, parts, base, _newer_parts(spark, parts_path, part_key, _covered(spark, base)))
 
 
 def compact(spark: SparkSession, table_dir: str, parts: str, part_key: str) -> str:
@@ -65,29 +77,13 @@ def compact(spark: SparkSession, table_dir: str, parts: str, part_key: str) -> s
     The part ids are a short list (one per merge or micro-batch), stored
     beside the base.
     """
-    parts_path = posixpath.join(table_dir, parts)
     previous = _latest_base(spark, table_dir)
-    already = set(_covered(spark, previous))
-    prefix = f"{part_key}="
-    complete = sorted(
-        n[len(prefix):]
-        for n in child_names(spark, parts_path)
-        if n.startswith(prefix) and is_complete(spark, posixpath.join(parts_path, n))
-    )
-    fresh = [posixpath.join(parts_path, f"{prefix}{p}") for p in complete if p not in already]
-    rows = None
-    if fresh:
-        rows = spark.read.option("basePath", parts_path).parquet(*fresh).drop(part_key)
-    if previous is not None:
-        base_rows = spark.read.parquet(posixpath.join(previous, "rows"))
-        rows = base_rows if rows is None else base_rows.unionByName(rows)
+    covered = _covered(spark, previous)
+    newer = _newer_parts(spark, posixpath.join(table_dir, parts), part_key, covered)
     number = int(previous.rsplit("=", 1)[1]) + 1 if previous else 1
     base = posixpath.join(table_dir, "bases", f"base_id={number}")
-    if rows is None:
-        raise FileNotFoundError(f"no complete {parts} under {table_dir}")
-    dedupe_max_counters(rows).write.mode("overwrite").parquet(posixpath.join(base, "rows"))
-    covers = sorted(already | set(complete))
-    spark.createDataFrame([(p,) for p in covers], "part string").write.mode("overwrite").parquet(
+    _merged(spark, table_dir, parts, previous, newer).write.mode("overwrite").parquet(posixpath.join(base, "rows"))
+    spark.createDataFrame([(p,) for p in sorted(covered | set(newer))], "part string").write.mode("overwrite").parquet(
         posixpath.join(base, "covers")
     )
     return base
