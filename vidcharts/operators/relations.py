@@ -14,6 +14,7 @@ from vidcharts.functions.tags import tag_list
 from vidcharts.operators.engagement import chart_ratios
 from vidcharts.operators.numbering import asc, number_rows
 from vidcharts.schemas import RATIO_COLUMNS
+from vidcharts.session import checkpoint_dir
 
 
 def related_tags(chart: DataFrame, n: int = 10) -> DataFrame:
@@ -25,7 +26,9 @@ def related_tags(chart: DataFrame, n: int = 10) -> DataFrame:
     listed = chart.select("video_id", tag_list().alias("tags")).where(F.size("tags") > 0).distinct()
     videos = listed.groupBy("video_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("tags")))).alias("tags"))
     # Channels reuse their tags: videos with the same ones are counted before tags are paired.
-    sets = videos.groupBy("tags").agg(F.count(F.lit(1)).alias("videos"))
+    # Stored, as the pairs and both tags' own counts are made from it.
+    checkpoint_dir(chart.sparkSession)
+    sets = videos.groupBy("tags").agg(F.count(F.lit(1)).alias("videos")).checkpoint()
     used = sets.select(F.explode("tags").alias("tag"), "videos").groupBy("tag").agg(F.sum("videos").alias("tag_videos"))
     pairs = (
         sets.select("videos", "tags", F.explode("tags").alias("tag"))
