@@ -5,6 +5,7 @@ from hashlib import sha256
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from vidcharts.llm.prefixes import SlotTable, list_digests, prefix_trie, prefixes
 
@@ -61,3 +62,12 @@ def test_turns_with_the_same_or_no_number_have_a_fixed_order(spark):
 def test_no_conversations_have_no_nodes(spark):
     none = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert prefix_trie(prefixes(none).checkpoint()).count() == 0 and list_digests(none, "role", "conv_id").count() == 0
+
+
+def test_few_long_conversations_fill_many_shards(spark):
+    # Turns made up for the test: three conversations that part after 600 turns.
+    turns = spark.range(3000).selectExpr("id div 1000 as conv_id", "id % 1000 as turn", "'user' as role", "concat(id % 1000, if(id % 1000 < 600, '', concat(' ', id div 1000))) as text")
+    nodes = prefix_trie(prefixes(turns).checkpoint(), most=100)
+    shards = [r["count"] for r in nodes.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shards) == 1 + 600 + 3 * 400 and max(shards) < 400
+    assert nodes.where("depth = 0").select("n_leaves", "n_children").first() == (3, 1)

@@ -2,10 +2,9 @@
 
 A node is a sequence of turns that at least one conversation starts with, named by
 a digest that chains the turns' digests.  Spark enumerates the distinct nodes and
-deals whole subtrees to shards.  A shard gives its nodes slots by a minimal perfect
-hash, so its counts lie in flat arrays and a parent is one look-up away; sums
-then go from the deepest nodes to their parents.  Nodes that too many conversations
-share for one shard form the trie's crown, which is added up last, from its shards' sums.
+sums, along each conversation from its end, what it brings to the nodes it passes.
+Nodes are dealt to shards by digest.  A shard gives its nodes slots by a minimal
+perfect hash, so its counts lie in flat arrays, to which the sums are added.
 """
 
 from __future__ import annotations
@@ -14,16 +13,21 @@ from hashlib import blake2b, sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vidcharts.llm.columns import if_small
+from vidcharts.llm.groups import join_dealt
 from vidcharts.llm.words import mix
 from vidcharts.session import checkpoint_dir
 
 #: The node of no turns, which all conversations start with.
 ROOT = bytes(16)
 _NO_NODE = b"\xff" * 16
+_SUMS = ["n_children", "n_leaves", "saved"]
+#: Conversations of one node that are held against it in one task.
+_MEMBERS = 4000
+#: Parts that a node's sums are made in before its shard adds them.
+_PARTS = 64
 
 
 class SlotTable:
@@ -70,27 +74,34 @@ def _digests(column: pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, 2)
 
 
-def _add_up(nodes: pa.Table) -> pa.Table:
-    """Sum a shard's nodes up to its tops; ``below_*`` is what other shards bring to a node."""
-    own = _digests(nodes["node"])
-    table = SlotTable(own)
-    order = np.empty(len(own), np.int64)
-    order[table.find(own)] = np.arange(len(own))
-    nodes = nodes.take(pa.array(order))  # from here on, rows are slots
-    parent = table.find(_digests(nodes["parent"]))
-    column = lambda name: nodes[name].to_numpy()
-    depth, ids = column("depth"), nodes["conv_id"]
-    inner = np.flatnonzero(parent >= 0)
-    children = column("below_children") + np.bincount(parent[inner], minlength=len(own))
-    leaves = np.where(children == 0, 1, column("below_leaves"))
-    saved = column("below_saved") + (column("n_convs") - 1) * column("chars")
-    inner = inner[np.argsort(-depth[inner], kind="stable")]
-    for level in np.split(inner, np.flatnonzero(np.diff(depth[inner])) + 1):
-        np.add.at(leaves, parent[level], leaves[level])
-        np.add.at(saved, parent[level], saved[level])
-    parent_id = ids.take(pa.array(parent, mask=parent < 0))
-    sums = {"n_children": children, "n_leaves": leaves, "saved": saved}
-    return pa.table({**{c: nodes[c] for c in ("node", "parent", "conv_id", "depth", "n_convs")}, "parent_conv_id": parent_id, **{k: pa.array(v, pa.int64()) for k, v in sums.items()}})
+def _add_up(batches):
+    """Add what conversations bring to a shard's nodes; the nodes themselves, which have no sums yet, come first."""
+    nodes, parents, table = [], [], None
+    for batch in batches:
+        given = batch.column("n_children").null_count
+        if given:
+            nodes.append(batch.slice(0, given))
+            batch = batch.slice(given)
+        if batch.num_rows:
+            if table is None:
+                table = SlotTable(_digests(pa.Table.from_batches(nodes)["node"]))
+                sums = {name: np.zeros(len(table.digests), np.int64) for name in _SUMS}
+            slots = table.find(_digests(batch.column("node")))
+            for name, total in sums.items():
+                np.add.at(total, slots, batch.column(name).to_numpy())
+            own = batch.column("parent_conv_id").is_valid()
+            parents.append((slots[own.to_numpy(zero_copy_only=False)], batch.column("parent_conv_id").filter(own)))
+    if table is None:
+        return
+    found = pa.Table.from_batches(nodes)
+    slots = table.find(_digests(found["node"]))
+    place = np.full(len(slots), -1)
+    place[np.concatenate([at for at, _ in parents])] = np.arange(sum(len(at) for at, _ in parents))
+    parent = pa.chunked_array([ids for _, ids in parents]).take(pa.array(place[slots], mask=place[slots] < 0))
+    found = found.select(["node", "conv_id", "depth", "n_convs"]).append_column("parent_conv_id", parent)
+    for name, total in sums.items():
+        found = found.append_column(name, pa.array(total[slots]))
+    yield from found.combine_chunks().to_batches(10_000)
 
 
 def prefixes(turns: DataFrame, conversations: DataFrame | None = None, key: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text") -> DataFrame:
@@ -136,7 +147,7 @@ def prefixes(turns: DataFrame, conversations: DataFrame | None = None, key: str
     return rows.repartition("id").sortWithinPartitions("id", "turn", "role", "said").select("id", "said", "chars").mapInArrow(follow, schema)
 
 
-def prefix_trie(places: DataFrame, most: int = 4000) -> DataFrame:
+def prefix_trie(places: DataFrame, most: int = 100_000) -> DataFrame:
     """One row for each distinct ``node`` of `prefixes`, which should be stored, as it is read several times.
 
     ``conv_id`` is the smallest conversation that starts with the node's turns
@@ -146,29 +157,33 @@ def prefix_trie(places: DataFrame, most: int = 4000) -> DataFrame:
     subtree's conversations have in common: each node's last text, once for
     every conversation but the first.  Without conversations there are no nodes.
 
-    A shard holds the subtrees of about ``most`` conversations.  The crown has
-    at most one node for every ``most`` conversations and depth.
+    A shard holds about ``most`` nodes, however long the conversations are.
     """
     checkpoint_dir(places.sparkSession)
-    nodes = places.groupBy("node", "parent", "depth", "chars").agg(F.count("*").alias("n_convs"), F.min("conv_id").alias("conv_id"))
-    nodes = nodes.select("*", *(F.lit(0).cast("bigint").alias(f"below_{c}") for c in ("children", "leaves", "saved"))).checkpoint()
-    crown = nodes.where((F.col("n_convs") > most) | (F.col("depth") == 0))
-    total = crown.agg(F.max("n_convs")).first()[0] or 0
-    inside = if_small(crown.select("node"))
-    parents = if_small(crown.select(F.col("node").alias("parent"), F.col("conv_id").alias("crown_id")))
-
-    # A conversation leaves the crown once; the node there is the top of all its own nodes further down.
-    tops = places.join(parents, "parent").join(inside, "node", "left_anti").select("conv_id", F.col("node").alias("top"))
-    shard = F.pmod(F.xxhash64("top"), F.lit(max(1, -(-total // most))))
-    dealt = nodes.join(inside, "node", "left_anti").join(tops, "conv_id").withColumn("shard", shard).drop("top")
-    schema = "node binary, parent binary, conv_id {0}, depth bigint, n_convs bigint, parent_conv_id {0}, n_children bigint, n_leaves bigint, saved bigint".format(places.schema["conv_id"].dataType.simpleString())
-    below = dealt.groupBy("shard").applyInArrow(_add_up, schema).checkpoint()
-    sums = below.where("parent_conv_id is null").groupBy("parent").agg(F.count("*").alias("below_children"), F.sum("n_leaves").alias("below_leaves"), F.sum("saved").alias("below_saved"))
-    brought = [F.coalesce(sums[c], F.lit(0)).alias(c) for c in sums.columns[1:]]
-    above = crown.join(sums, crown["node"] == sums["parent"], "left").select(*(crown[c] for c in ("node", "parent", "depth", "chars", "n_convs", "conv_id")), *brought)
-    above = above.withColumn("shard", F.lit(0)).groupBy("shard").applyInArrow(_add_up, schema)
-    below = below.join(parents, "parent", "left").withColumn("parent_conv_id", F.coalesce("parent_conv_id", "crown_id")).drop("crown_id")
-    return below.unionByName(above).drop("parent")
+    nodes = places.groupBy("node", "depth", "chars").agg(F.count("*").alias("n_convs"), F.min("conv_id").alias("first_id"), F.every("last").alias("leaf")).checkpoint()
+
+    # A node counts in its smallest conversation alone, which passes all nodes above it.
+    saves = ((F.col("n_convs") - 1) * F.col("chars")).alias("saves")
+    members = join_dealt(places.select("conv_id", "node", "depth"), nodes.select("node", "n_convs", "first_id", "leaf", saves), ["node"], "n_convs", "conv_id", _MEMBERS)
+    upwards = Window.partitionBy("conv_id").orderBy(F.col("depth").desc())
+    so_far = upwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    own = F.col("first_id") == F.col("conv_id")
+    brought = members.select(
+        "node",
+        F.pmod(F.xxhash64("conv_id"), F.lit(_PARTS)).alias("part"),
+        F.when(own, F.lead("first_id").over(upwards)).alias("parent_conv_id"),
+        F.lag(own.cast("bigint"), 1, 0).over(upwards).alias("n_children"),
+        F.sum((own & F.col("leaf")).cast("bigint")).over(so_far).alias("n_leaves"),
+        F.sum(F.when(own, F.col("saves")).otherwise(0)).over(so_far).alias("saved"),
+    )
+    # All conversations bring something to the root, so sums are first made in parts.
+    brought = brought.groupBy("node", "part").agg(F.max("parent_conv_id").alias("parent_conv_id"), *(F.sum(name).alias(name) for name in _SUMS)).drop("part")
+
+    rows = nodes.select("node", F.col("first_id").alias("conv_id"), "depth", "n_convs").unionByName(brought, allowMissingColumns=True)
+    id_type = places.schema["conv_id"].dataType.simpleString()
+    schema = f"node binary, conv_id {id_type}, depth bigint, n_convs bigint, parent_conv_id {id_type}, n_children bigint, n_leaves bigint, saved bigint"
+    shards = rows.repartition(max(1, -(-nodes.count() // most)), "node").sortWithinPartitions(F.col("n_children").asc_nulls_first())
+    return shards.mapInArrow(_add_up, schema)
 
 
 def list_digests(rows: DataFrame, group: str, id: str) -> DataFrame:
