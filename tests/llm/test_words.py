@@ -1,7 +1,9 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 
+from vidcharts.llm.columns import compute_pieces
 from vidcharts.llm.words import ALNUM, SPACED, hash_words, pieces, shingles
 
 TEXTS = ["", "One one ONE two", "  ", "É é\tx-ray 7up", "a" * 5000 + " b", "\n\nlast", " wide x"]
@@ -28,3 +30,11 @@ def test_pieces_hold_every_text_once():
     assert [t for _, own in pieces(TEXTS, 10) for t in own] == TEXTS
     assert [b for b, _ in pieces([None, "abc", None], 1)] == [0, 1, 2]
     assert list(pieces([])) == []
+
+
+def test_results_are_handed_on_piece_by_piece():
+    calls = []
+    batch = pa.RecordBatch.from_pydict({"id": [1, 2, 3, 4, 5], "__text": ["aaaa", None, "b" * 30, "", "cc"]})
+    made = compute_pieces([batch], ["id"], ["size"], lambda texts: calls.append(texts) or [[len(t) for t in texts]], chars=6)
+    assert next(made).to_pydict() == {"id": [1, 2], "size": [4, 0]} and calls == [["aaaa", ""]]
+    assert [b.to_pydict() for b in made] == [{"id": [3], "size": [30]}, {"id": [4, 5], "size": [0, 2]}]
