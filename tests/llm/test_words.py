@@ -1,9 +1,10 @@
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 
-from vidcharts.llm.columns import compute_pieces
+from vidcharts.llm.columns import compute_pieces, text_pieces
 from vidcharts.llm.words import ALNUM, SPACED, hash_words, pieces, shingles
 
 TEXTS = ["", "One one ONE two", "  ", "É é\tx-ray 7up", "a" * 5000 + " b", "\n\nlast", " wide x"]
@@ -38,3 +39,21 @@ def test_results_are_handed_on_piece_by_piece():
     made = compute_pieces([batch], ["id"], ["size"], lambda texts: calls.append(texts) or [[len(t) for t in texts]], chars=6)
     assert next(made).to_pydict() == {"id": [1, 2], "size": [4, 0]} and calls == [["aaaa", ""]]
     assert [b.to_pydict() for b in made] == [{"id": [3], "size": [30]}, {"id": [4, 5], "size": [0, 2]}]
+
+
+def test_a_column_is_cut_like_a_list_of_texts():
+    texts = [None, *TEXTS, None]
+    for chars in (1, 6, 10, 10_000):
+        assert list(text_pieces(pa.array(texts), chars)) == list(pieces(texts, chars))
+    assert list(text_pieces(pa.array(["out", *texts]).slice(1), 6)) == list(pieces(texts, 6))
+    assert list(text_pieces(pa.array([], pa.string()))) == []
+
+
+def test_a_batch_of_long_texts_is_not_held_as_strings():
+    batch = pa.RecordBatch.from_pydict({"__text": ["a" * 100_000] * 200})
+    tracemalloc.start()
+    try:
+        sizes = [n for made in compute_pieces([batch], [], ["size"], lambda texts: [[len(t) for t in texts]]) for n in made.column(0).to_pylist()]
+        assert sizes == [100_000] * 200 and tracemalloc.get_traced_memory()[1] < 5_000_000
+    finally:
+        tracemalloc.stop()
