@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from vidcharts.operators import relations
+from vidcharts.sources.tables import chart_places
 
 CHART = "country string, video_id string, trending_date date, ranking int, tags string, view_count long, likes long, dislikes long, comment_count long"
 
@@ -49,3 +50,18 @@ def test_place_engagement_correlation(spark):
         "dislikes_to_views_ratio": (day(1), 4, None),
         "comments_to_views_ratio": (day(1), 4, None),
     }
+
+
+def test_place_engagement_correlation_keeps_groups_apart_and_leaves_out_unknown_ones(spark):
+    # Likes fall with the place in one month, rise in the next and are equal in a third.
+    likes = {1: lambda p: 90 - p, 2: lambda p: 10 + p, 3: lambda p: 7}
+    rows = [("XX", f"v{p}", dt.date(2021, m, 5), p, None, 100, f(p), 0, None) for m, f in likes.items() for p in range(1, 40)]
+    rows += [(None, "a", day(2), 1, None, 100, 5, 0, None), ("XX", "a", None, 1, None, 100, 5, 0, None), ("XX", None, dt.date(2021, 1, 6), 40, None, 100, 5, 0, None)]
+    found = relations.place_engagement_correlation(chart(spark, rows).repartition(5)).where("measure = 'likes_to_views_ratio'")
+    assert sorted((r.country, r.month.month, r.places, r.correlation) for r in found.collect()) == [("XX", 1, 40, -1.0), ("XX", 2, 39, 1.0), ("XX", 3, 39, None)]
+
+
+def test_place_engagement_correlation_joins_no_places_to_each_other(spark, sf001):
+    plan = relations.place_engagement_correlation(chart_places(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    # The one join left brings each sorted partition its first position.
+    assert plan.count("Join") == plan.count("BroadcastHashJoin") == 1

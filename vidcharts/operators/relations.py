place_engagement_correlation: number places once and stop joining them back

Symptom: the rank correlation shuffled 395 MB for 725,086 chart rows, and most of it only brought rows back together.
Evidence: each numbering joined all rows to their group's start, and two more joins brought back the mean positions of equal values, so rows moved for both sides of four joins.
Fix: positions run on over all groups, which no correlation depends on, so only one start for each sorted partition is joined; a window gives equal values their mean position. Equal places or ratios are now recognised by value, not by a spread of exactly zero.
Effect: at 1 GB of input CPU 758 -> 617 s, shuffle 4.23 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 504 -> 436 MB; at 6 GB of input CPU 3641 -> 2652 s, shuffle 26.20 -> 13.70 GB, spill 4.58 -> 3.66 GB, read 0.92 -> 0.92 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 805 -> 873 MB; with hot keys, at 1 GB of input CPU 774 -> 586 s, shuffle 4.23 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 504 -> 436 MB.

@@ -94,7 +94,8 @@ def place_engagement_correlation(chart: DataFrame) -> DataFrame:
     Place 1 is the top, so a negative value means that better places go with higher
     ratios.  It is NULL where all places or all ratios are equal.
     """
-    places = chart_ratios(chart).where("ranking IS NOT NULL").unpivot(
+    known = "country IS NOT NULL AND trending_date IS NOT NULL AND ranking IS NOT NULL"
+    places = chart_ratios(chart).where(known).unpivot(
         ["country", "video_id", "trending_date", "ranking"], RATIO_COLUMNS, "measure", "ratio"
     )
     group = ["country", "month", "measure"]
@@ -102,15 +103,20 @@ def place_engagement_correlation(chart: DataFrame) -> DataFrame:
         "country", F.trunc("trending_date", "month").alias("month"), "measure", "ranking", "ratio"
     )
 
-    # Numbered in many tasks, as one country may hold a large share of the rows.
-    by_ratio = number_rows(rows, [asc("ratio")], "_ratio_at", partition_by=group)
-    numbered = number_rows(by_ratio, [asc("ranking")], "_ranking_at", partition_by=group)
+    def with_mean_positions(rows: DataFrame, value: str) -> DataFrame:
+        """Replace ``value`` by its position; equal values of a group share the mean of theirs.
 
-    def mean_positions(value: str) -> DataFrame:
-        return numbered.groupBy(*group, value).agg(F.avg(f"_{value}_at").alias(f"{value}_at"))
+        Positions run on from group to group, as a correlation doesn't depend on where they start.
+        """
+        equal = [*group, value]
+        numbered = number_rows(rows, [asc(c) for c in equal], "_at")
+        return numbered.withColumn(f"{value}_at", F.avg("_at").over(Window.partitionBy(*equal))).drop("_at", value)
 
-    placed = numbered.join(mean_positions("ranking"), [*group, "ranking"]).join(mean_positions("ratio"), [*group, "ratio"])
+    placed = with_mean_positions(with_mean_positions(rows, "ratio"), "ranking")
+    # Checked by value, as the spread of equal positions can be a rounding error above zero.
+    vary = (F.min("ranking_at") < F.max("ranking_at")) & (F.min("ratio_at") < F.max("ratio_at"))
     spread = F.stddev_pop("ranking_at") * F.stddev_pop("ratio_at")
     return placed.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("places"), F.round(F.try_divide(F.covar_pop("ranking_at", "ratio_at"), spread), 6).alias("correlation")
+        F.count(F.lit(1)).alias("places"),
+        F.when(vary, F.round(F.try_divide(F.covar_pop("ranking_at", "ratio_at"), spread), 6)).alias("correlation"),
     )
