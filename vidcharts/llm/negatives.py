op13_hard_negatives: score rows that stand in the same lists in one product

Symptom: the search took 3103 CPU seconds a GB over 51,282 vectors, 2670 of them in Python.
Evidence: nearly all of that time went into adding up scores list by list, where each list wrote and read a whole table of searches by rows again, and into copying the bounds to a table of the same size.
Fix: rows are taken by the number of lists they stand in, so each such part needs one product over its lists and one comparison with its bound.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 241 -> 186 s, shuffle 0.04 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 8041 -> 2190 s, shuffle 0.62 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 475 -> 127 s, peak JVM execution memory of a task 239 -> 239 MB; with hot keys, at 0.6 GB of input CPU 200 -> 164 s, shuffle 0.03 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -4,9 +4,9 @@ Each search looks for the best few rows of a score window.  It starts at the
 window's top and lowers its threshold until enough rows are found or the window
 ends.  A threshold says which dimensions of a row must be in the inverted index:
 those after which the rest of the row, by its norm, could reach the threshold by
-itself are needed, the others are left out.  Scores add up list by list; a row
-whose sum and remaining norm stay below the threshold is dropped, and the others
-are scored in full.
+itself are needed, the others are left out.  Rows in the same lists are scored on
+these together; a row whose sum and remaining norm stay below the threshold is
+dropped, and the others are scored in full.
 """
 
 from __future__ import annotations
@@ -53,22 +53,20 @@ def above(rows: Rows, queries: np.ndarray, thresholds: np.ndarray) -> tuple[np.n
     reach = np.min(np.where(norms > 0, (thresholds - _SLACK * np.abs(thresholds)) / np.maximum(norms, 1e-300), np.where(thresholds > 0, np.inf, -np.inf)))
     # A row whose rest from a list on is this short can't reach any threshold by it alone.
     lists = np.argmax(rest < reach, 1) if reach > 0 else np.full(len(rest), rest.shape[1] - 1)
-    order = np.argsort(-lists, kind="stable")  # so that each inverted list holds the first rows
-    lists, vectors = lists[order], rows.vectors[order]
-    sums = np.zeros((len(queries), len(order)))
-    for k in range(int(lists.max(initial=0))):
-        n, dims = np.searchsorted(-lists, -k), slice(k * _WIDTH, (k + 1) * _WIDTH)
-        sums[:, :n] += queries[:, dims] @ vectors[:n, dims].T
-    n = int(np.searchsorted(-lists, 0))  # a row in no list meets no query
-    left = query_rest[:, lists[:n]] * rest[order[:n], lists[:n]]
-    slack = _SLACK * norms[:, None] * rest[order[:n], 0]
-    a, b = np.nonzero(sums[:, :n] + left + slack >= thresholds[:, None])
-    scores = sums[a, b]
-    for k in range(rest.shape[1] - 1):  # the lists that were left out
-        more, dims = np.flatnonzero(lists[b] <= k), slice(k * _WIDTH, (k + 1) * _WIDTH)
-        scores[more] += np.einsum("ij,ij->i", queries[a[more], dims], vectors[b[more], dims])
-    hit = scores >= thresholds[a]
-    return a[hit], order[b[hit]], scores[hit]
+    none = np.zeros(0, np.int64)
+    found = [(none, none, np.zeros(0))]
+    for k in np.unique(lists[lists > 0]):  # a row in no list meets no query
+        own, dims, others = np.flatnonzero(lists == k), slice(0, k * _WIDTH), slice(k * _WIDTH, None)
+        vectors = rows.vectors[own]
+        sums = queries[:, dims] @ vectors[:, dims].T
+        # What the lists left out can add, and an allowance for rounding.
+        most = np.stack([query_rest[:, k], _SLACK * norms], 1) @ np.stack([rest[own, k], rest[own, 0]])
+        most += sums
+        a, b = np.nonzero(most >= thresholds[:, None])
+        scores = sums[a, b] + np.einsum("ij,ij->i", queries[a, others], vectors[b, others])
+        hit = scores >= thresholds[a]
+        found.append((a[hit], own[b[hit]], scores[hit]))
+    return tuple(np.concatenate(x) for x in zip(*found))
 
 
 def best_in_window(rows: Rows, queries: Rows, low: np.ndarray, high: np.ndarray, same: bool, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
