op13_hard_negatives: search for each anchor's positives once

Symptom: the search for positives ran twice over all vectors in every run.
Evidence: the plan held that search once for the windows of the negatives and once for the result, in two stages of the same rows.
Fix: the positives, a few short rows for each anchor, are stored once and read for both.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 241 -> 186 s, shuffle 0.04 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 8041 -> 2190 s, shuffle 0.62 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 475 -> 127 s, peak JVM execution memory of a task 239 -> 239 MB; with hot keys, at 0.6 GB of input CPU 200 -> 164 s, shuffle 0.03 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -166,8 +166,10 @@ def hard_negatives(
         a, b, scores = best_in_window(rows, queries, -wide, wide, True, positives)
         return pa.table({"id": queries.ids[a], "match_id": rows.ids[b], "score": scores})
 
-    matched = _first(search(queries, find_positives, "id bigint, match_id bigint, score double"), ["id"], positives)
+    # Stored, as both the windows and the result are made from it.
+    matched = _first(search(queries, find_positives, "id bigint, match_id bigint, score double"), ["id"], positives).checkpoint()
     windows = matched.groupBy("id").agg(F.sort_array(F.collect_set("score")).alias("tops")).join(queries, "id")
+    windows = windows.toDF(*windows.columns)  # new columns, which can meet those of the same rows in blocks
 
     def find_negatives(rows: pa.Table, queries: pa.Table) -> pa.Table:
         if not queries.num_rows or not rows.num_rows:
